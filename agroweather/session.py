@@ -33,3 +33,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: dict[int, set[str]] = {}
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable by the executors' Python workers by
+    zipping it once per session and adding it with ``addPyFile``; needed only
+    by jobs that run Python code in tasks (workbook decoding)."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    done = _SHIPPED.setdefault(id(sc), set())
+    name = package.__name__
+    if name in done:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    base = os.path.dirname(root)
+    target = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    done.add(name)
