@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agroweather.config import DEFAULT_CONFIG, ReportConfig
-from agroweather.functions.cleaning import clean_numeric, parse_reading_time
+from agroweather.functions.cleaning import (decimal_value, finite, number_text, time_value, unicode_trim,
+                                            unitless)
 from agroweather.functions.measures import rain_depth, solar_energy, thermal_for
 
 REUPLOAD_SUFFIX = " (1).xlsx"
@@ -56,29 +57,37 @@ def original_file(source_file="source_file") -> Column:
     return F.when(is_reupload(c), F.concat(stem, F.lit(".xlsx"))).otherwise(c)
 
 
-def measure_values(config: ReportConfig = DEFAULT_CONFIG) -> dict[str, Column]:
-    """Cleaned value of every measure rule, before any factor."""
-    lenient = config.units == "lenient"
-    return {
-        name: clean_numeric(column, unit, lenient=lenient, extra_units=extra)
-        for name, column, unit, extra in MEASURE_RULES
-    }
-
-
 def typed_rows(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG, keep=()) -> DataFrame:
-    """Parse and clean every landed row (no filtering, no deduplication)."""
-    values = measure_values(config)
+    """Parse and clean every landed row (no filtering, no deduplication).
+
+    Three projections: the cleaned text of each cell, then its number, then
+    the finite check and the per-reading energies.  Each step reads the
+    previous one's columns more than once, so Catalyst keeps the projections
+    apart (all inside one codegen stage) and every cell is trimmed and parsed
+    exactly once per row.
+    """
+    lenient = config.units == "lenient"
     h = config.interval_hours
-    typed = raw.select(
+    texts = raw.select(
+        "station_id", "source_file", "row_no", *keep,
+        unicode_trim("fecha").alias("ts"),
+        *(number_text(unitless(column, unit, lenient=lenient, extra_units=extra)).alias(name)
+          for name, column, unit, extra in MEASURE_RULES),
+    )
+    numbers = texts.select(
         "station_id", "source_file", "row_no", *keep,
-        parse_reading_time("fecha").alias("ts"),
-        values["temp_c"].alias("temp_c"),
-        values["humidity_pct"].alias("humidity_pct"),
-        values["rain_accum_mm"].alias("rain_accum_mm"),
-        values["solar_wm2"].alias("solar_wm2"),
-        values["wind_kmh"].alias("wind_kmh"),
-        rain_depth(values["rain_rate"], h).alias("rain_mm"),
-        solar_energy(values["irradiance"], h).alias("energy_whm2"),
+        time_value("ts").alias("ts"),
+        *(decimal_value(name).alias(name) for name, _, _, _ in MEASURE_RULES),
+    )
+    typed = numbers.select(
+        "station_id", "source_file", "row_no", *keep, "ts",
+        finite("temp_c").alias("temp_c"),
+        finite("humidity_pct").alias("humidity_pct"),
+        finite("rain_accum_mm").alias("rain_accum_mm"),
+        finite("solar_wm2").alias("solar_wm2"),
+        finite("wind_kmh").alias("wind_kmh"),
+        rain_depth(finite("rain_rate"), h).alias("rain_mm"),
+        solar_energy(finite("irradiance"), h).alias("energy_whm2"),
     )
     return typed.withColumn("thermal_ch", thermal_for("temp_c", config))
 

@@ -67,3 +67,12 @@ def test_parse_reading_time(spark, text, expected):
     row = spark.createDataFrame([(text,)], "fecha string").select(
         parse_reading_time("fecha").cast("string").alias("ts")).first()
     assert row.ts == expected
+
+
+def test_trim_removes_only_unicode_white_space(spark):
+    # Every White_Space character around a value is trimmed; a zero-width
+    # space (not white space) is kept, so the cell is not a number.
+    edges = "\x0b\x0c\x85\u1680\u2007\u2028\u2029\u202f\u205f\u3000"
+    df = spark.createDataFrame([(f"{edges}4,5{edges}",), ("\u200b4,5",)], "cell string")
+    out = [r.v for r in df.select(clean_numeric("cell", "°C").alias("v")).collect()]
+    assert out == [4.5, None]
