@@ -99,9 +99,12 @@ def clean_readings(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG, keep=(
     ``keep`` names extra landed columns to carry along (for example
     ``loaded_at``); copies are identical, so any copy's value is kept.
     """
-    typed = typed_rows(raw.filter(~is_reupload("source_file")), config, keep)
+    typed = typed_rows(raw.filter(~is_reupload("source_file")), config, keep).drop("thermal_ch")
     typed = typed.filter(F.col("ts").isNotNull())
-    return typed.dropDuplicates(["source_file", "row_no"]).select(*READING_COLUMNS, *keep)
+    # Degree-hours follow from temperature, so they are derived after the
+    # deduplication shuffle rather than carried through it.
+    distinct = typed.dropDuplicates(["source_file", "row_no"])
+    return distinct.withColumn("thermal_ch", thermal_for("temp_c", config)).select(*READING_COLUMNS, *keep)
 
 
 def distinct_landed_rows(raw: DataFrame, skip_reuploads: bool = True) -> DataFrame:
