@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agroweather.config import DEFAULT_CONFIG, ReportConfig
-from agroweather.operators.readings import clean_readings
+from agroweather.operators.readings import READING_COLUMNS, clean_readings_first_load
 from agroweather.operators.weekly import WEEKLY_MEASURES, weekly_climate_summary
 
 
@@ -18,15 +18,22 @@ def loaded_by(raw: DataFrame, as_of) -> DataFrame:
     return raw.filter(F.col("loaded_at") <= F.lit(str(as_of)).cast("timestamp_ntz"))
 
 
-def weekly_summary_as_of(raw: DataFrame, as_of, keys=("station_id",), config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The weekly summary over rows loaded by ``as_of``, with ``changed`` set
-    where any figure differs from the summary over all rows today.  Both
-    summaries share the key partitioning, so the comparison is a join of
-    weekly rows."""
+def summary_as_of(readings: DataFrame, as_of, keys=("station_id",), config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The weekly summary over the readings first loaded by ``as_of``, with
+    ``changed`` set where any figure differs from the summary over all of
+    ``readings`` (which carry ``first_loaded_at``, see
+    :func:`clean_readings_first_load`).  Both summaries share the key
+    partitioning, so the comparison is a join of weekly rows."""
     keys = list(keys)
-    then = weekly_climate_summary(clean_readings(loaded_by(raw, as_of), config), keys, config)
-    now = weekly_climate_summary(clean_readings(raw, config), keys, config)
+    held = readings.filter(F.col("first_loaded_at") <= F.lit(str(as_of)).cast("timestamp_ntz"))
+    then = weekly_climate_summary(held.select(*READING_COLUMNS), keys, config)
+    now = weekly_climate_summary(readings.select(*READING_COLUMNS), keys, config)
     now = now.select(*keys, "week_start", *[F.col(c).alias(f"_now_{c}") for c in WEEKLY_MEASURES])
     joined = then.join(now, [*keys, "week_start"], "left")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_now_{c}")) for c in WEEKLY_MEASURES])
     return joined.select(*keys, "week_start", *WEEKLY_MEASURES, (~same).alias("changed"))
+
+
+def weekly_summary_as_of(raw: DataFrame, as_of, keys=("station_id",), config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`summary_as_of` straight from landed rows, as one lazy plan."""
+    return summary_as_of(clean_readings_first_load(raw, config), as_of, keys, config)

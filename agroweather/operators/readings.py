@@ -111,3 +111,16 @@ def distinct_landed_rows(raw: DataFrame, skip_reuploads: bool = True) -> DataFra
     """Landed rows with retried copies removed, text left as landed."""
     rows = raw.filter(~is_reupload("source_file")) if skip_reuploads else raw
     return rows.dropDuplicates(["source_file", "row_no"])
+
+
+def clean_readings_first_load(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`clean_readings` plus ``first_loaded_at``, the earliest load of
+    any copy of the reading.  Copies differ only in load time, so the readings
+    the landing zone held at time T are exactly those whose first load is at
+    or before T; one deduplication then serves every past load time."""
+    typed = typed_rows(raw.filter(~is_reupload("source_file")), config, ("loaded_at",)).drop("thermal_ch")
+    typed = typed.filter(F.col("ts").isNotNull())
+    values = [c for c in READING_COLUMNS if c not in ("source_file", "row_no", "thermal_ch")]
+    distinct = typed.groupBy("source_file", "row_no").agg(
+        *[F.any_value(c).alias(c) for c in values], F.min("loaded_at").alias("first_loaded_at"))
+    return distinct.withColumn("thermal_ch", thermal_for("temp_c", config)).select(*READING_COLUMNS, "first_loaded_at")

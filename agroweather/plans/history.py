@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agroweather.operators import history
+from agroweather.operators.readings import clean_readings_first_load
 from agroweather.plans.report import KEYS
 from agroweather.session import new_run_dir
-from agroweather.sources import landed
+from agroweather.sources import landed, sinks
 from agroweather.streaming import jobs
 
 # Default past load time for the as-of report.
@@ -22,7 +23,15 @@ DEFAULT_CUTOFFS = ("2020-07-01 00:00:00", "2022-01-01 00:00:00", "2023-07-01 00:
 
 
 def weekly_summary_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return history.weekly_summary_as_of(landed.readings_raw(spark, data_dir), as_of, KEYS)
+    """The summary as of a past load and whether each week has changed since.
+
+    The deduplicated readings, with each one's first load time, are written
+    once under the checkpoint root; the past and the present summary both
+    read that table, so the landed text is scanned and shuffled only once.
+    """
+    out = new_run_dir(spark, "readings_first_load")
+    sinks.write_table(clean_readings_first_load(landed.readings_raw(spark, data_dir)), out)
+    return history.summary_as_of(spark.read.parquet(out), as_of, KEYS)
 
 
 def refresh_weekly_summary(spark: SparkSession, data_dir: str, state_dir: str, cutoff) -> DataFrame:
