@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from agroweather.config import DEFAULT_CONFIG, ReportConfig
 from agroweather.functions.calendar import cycle_start, cycle_week, cycle_year, day_of, week_start
 from agroweather.functions.measures import sum_or_zero
+from agroweather.operators.cycles import with_cycles
 from agroweather.operators.rolling import by
 
 
@@ -154,3 +155,21 @@ def top_energy_stations_weekly(weekly: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stations with the most estimated solar energy per week."""
     top = top_k_per_group(weekly, ["week_start"], [F.col("energy_whm2").desc(), F.col("station_id").asc()], k)
     return top.select("week_start", "rank", "station_id", "energy_whm2")
+
+
+def chill_hours_by_cycle(readings: DataFrame, keys=("station_id",), config: ReportConfig = DEFAULT_CONFIG,
+                         below_c: float = 7.0) -> DataFrame:
+    """Hours below ``below_c`` per key and agricultural cycle: each reading
+    colder than the threshold stands for ``interval_hours`` of chill.
+
+    Cold readings are counted per key and day in the daily aggregate, the
+    days take the report's cycle numbers, and days outside a numbered cycle
+    are left out.
+    """
+    keys = list(keys)
+    daily = readings.groupBy(*keys, day_of("ts").alias("day")).agg(
+        F.count_if(F.col("temp_c") < F.lit(below_c)).alias("chill_readings"))
+    days = with_cycles(daily, keys, config).filter(F.col("cycle").isNotNull())
+    per_cycle = days.groupBy(*keys, "cycle", "cycle_start").agg(
+        F.sum("chill_readings").alias("chill_readings"))
+    return per_cycle.withColumn("chill_hours", F.col("chill_readings") * F.lit(config.interval_hours))

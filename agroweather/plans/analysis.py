@@ -93,3 +93,8 @@ def region_cycle_thermal_ranking(spark: SparkSession, data_dir: str) -> DataFram
     totals = daily.filter(F.col("cycle_year").isNotNull()).groupBy(*KEYS, "cycle_year").agg(
         sum_or_zero("thermal_ch").alias("thermal_ch"))
     return stations.region_cycle_thermal_ranking(totals, landed.stations(spark, data_dir), 3)
+
+
+def chill_hours_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winter chill per station and agricultural cycle: hours below 7 °C."""
+    return climate.chill_hours_by_cycle(readings(spark, data_dir), KEYS)
