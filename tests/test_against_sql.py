@@ -29,7 +29,7 @@ def test_job_matches_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", ["weekly_climate_summary", "clean_readings", "quarantine_bad_readings",
                                   "duplicate_timestamps", "flatline_sensors", "reading_gaps",
                                   "reupload_differences", "station_registry_gaps", "current_readings_upsert",
-                                  "weekly_summary_lenient_units"])
+                                  "weekly_summary_lenient_units", "chill_hours_by_cycle"])
 def test_job_matches_sql_odd(spark, odd_dir, name):
     problems = diff(_job(name)(spark, odd_dir), odd_dir, name)
     assert not problems, "\n".join(problems)
