@@ -65,3 +65,10 @@ def cycle_number(years_sorted, year) -> Column:
     year has no readings."""
     pos = F.array_position(_col(years_sorted), _col(year))
     return F.when(pos > 0, pos).cast("long")
+
+
+def wall_seconds(ts) -> Column:
+    """Seconds on a zone-free clock since 1970.  Differences of these are right
+    whatever the session's time zone, in hours that the zone skips too."""
+    return (F.unix_date(day_of(ts)).cast("long") * 86400
+            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))

@@ -22,6 +22,12 @@ DAILY_SUMMARY_COLUMNS = (
     "rain_mm", "energy_whm2", "thermal_ch", "is_frost", "is_sunny",
 )
 
+# What a day's aggregates hold before means and flags are derived.
+DAILY_PARTS = (
+    "readings", "temp_sum", "temp_n", "temp_min_c", "temp_max_c", "humidity_sum", "humidity_n", "wind_sum", "wind_n",
+    "solar_sum", "solar_n", "solar_max_wm2", "rain_accum_max_mm", "rain_mm", "energy_whm2", "thermal_ch",
+)
+
 
 def with_day(readings: DataFrame, ts: str = "ts") -> DataFrame:
     return readings.withColumn("day", day_of(ts))
@@ -57,6 +63,19 @@ def daily_aggregates(readings: DataFrame, keys=("station_id",), config: ReportCo
             sum_or_zero("thermal_ch").alias("thermal_ch"),
         )
     )
+    return with_daily_figures(daily, config)
+
+
+def merged_daily(daily: DataFrame, keys=("station_id",), config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily aggregates of parts of the readings added up to one row per
+    ``keys`` and day.  A day that has one part keeps its exact figures."""
+    whole = daily.groupBy(*keys, "day").agg(*[
+        (F.min if c == "temp_min_c" else F.max if "_max_" in c else F.sum)(c).alias(c) for c in DAILY_PARTS])
+    return with_daily_figures(whole, config)
+
+
+def with_daily_figures(daily: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The week, means and flags that follow from a day's sums and extremes."""
     return daily.withColumns({
         "week_start": week_start("day"),
         "temp_mean_c": F.try_divide("temp_sum", "temp_n"),

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agroweather.functions.calendar import day_of, month_start, week_start
+from agroweather.functions.calendar import day_of, month_start, wall_seconds, week_start
 from agroweather.functions.cleaning import parse_number, parse_reading_time
-from agroweather.operators.readings import MEASURE_RULES, MEASURES, distinct_landed_rows
+from agroweather.operators.readings import MEASURE_RULES, MEASURES, is_reupload
 from agroweather.operators.rolling import by
 
 # Physical range of each cleaned measure, bounds included.
@@ -59,8 +59,10 @@ def parse_timestamp_cells(raw: DataFrame) -> DataFrame:
 
 def bad_cells(raw: DataFrame) -> DataFrame:
     """One row per distinct landed row and cell that is not NULL but cleans to
-    NULL: the time text (reason 'time') or a measure (reason 'number')."""
-    rows = distinct_landed_rows(raw)
+    NULL: the time text (reason 'time') or a measure (reason 'number').
+
+    Rows without such a cell drop out before retried copies are removed, and
+    only the bad cells' text is shuffled."""
     checks = [F.struct(F.lit("fecha").alias("column"), F.col("fecha").alias("raw_text"),
                        parse_reading_time("fecha").isNull().alias("bad"), F.lit("time").alias("reason"))]
     for col, unit in QUARANTINE_RULES:
@@ -68,7 +70,9 @@ def bad_cells(raw: DataFrame) -> DataFrame:
         checks.append(F.struct(F.lit(col).alias("column"), F.col(col).alias("raw_text"),
                                value.isNull().alias("bad"), F.lit("number").alias("reason")))
     flagged = F.filter(F.array(*checks), lambda s: s["raw_text"].isNotNull() & s["bad"])
-    return (rows.select("source_file", "row_no", "station_id", F.explode(flagged).alias("q"))
+    rows = raw.filter(~is_reupload("source_file")).select("source_file", "row_no", "station_id", flagged.alias("bad"))
+    rows = rows.filter(F.size("bad") > 0).distinct()
+    return (rows.select("source_file", "row_no", "station_id", F.explode("bad").alias("q"))
             .select("source_file", "row_no", "station_id", "q.column", "q.raw_text", "q.reason"))
 
 
@@ -92,7 +96,7 @@ def reading_gaps(readings: DataFrame, keys=("station_id",), min_minutes: float =
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     nxt = F.lead("first_ts").over(by(keys, "bucket"))
     edges = buckets.select(*keys, F.col("last_ts").alias("gap_start"), nxt.alias("gap_end"))
-    minutes = F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gap_end")) / 60.0
+    minutes = (wall_seconds("gap_end") - wall_seconds("gap_start")) / 60.0
     gaps = edges.filter(F.col("gap_end").isNotNull()).withColumn("gap_minutes", minutes.cast("double"))
     return gaps.filter(F.col("gap_minutes") > min_minutes).withColumn(
         "slots_missed", (F.floor(F.col("gap_minutes") / 15) - 1).cast("long"))
@@ -174,8 +178,8 @@ def flatline_runs(readings: DataFrame, keys=("station_id",), value: str = "temp_
 
     Readings are segmented inside hour buckets in parallel.  A run can only
     continue across buckets through the last segment of one bucket and the
-    first of the next non-empty bucket, so only those edge segments, plus
-    segments already long enough, are stitched per key.
+    first of the next non-empty bucket, so only those edge segments are
+    stitched per key; long runs inside a bucket are complete as they are.
     """
     keys = list(keys)
     order = ("ts", "source_file", "row_no")
@@ -191,10 +195,11 @@ def flatline_runs(readings: DataFrame, keys=("station_id",), value: str = "temp_
         "is_first": F.col("seg") == 1,
         "is_last": F.col("seg") == F.max("seg").over(Window.partitionBy(*part)),
     })
-    keep = segs.filter(F.col("v").isNotNull() & (F.col("is_first") | F.col("is_last") | (F.col("n") >= min_length)))
-    # Edge segments that are NULL still break runs; keep them as markers.
-    markers = segs.filter(F.col("v").isNull() & (F.col("is_first") | F.col("is_last")))
-    stitched = keep.unionByName(markers)
+    at_edge = F.col("is_first") | F.col("is_last")
+    inside = segs.filter(F.col("v").isNotNull() & ~at_edge & (F.col("n") >= min_length)).select(
+        *keys, F.col("n").alias("readings"), F.col("v").alias("value_c"), "first", "last")
+    # Edge segments that are NULL still break runs, so they stay in.
+    stitched = segs.filter(at_edge)
     ws = by(keys, "bucket", "seg")
     prev_v, prev_last = F.lag("v").over(ws), F.lag("is_last").over(ws)
     joins_prev = F.coalesce(prev_last & F.col("is_first") & (prev_v == F.col("v")), F.lit(False))
@@ -202,7 +207,8 @@ def flatline_runs(readings: DataFrame, keys=("station_id",), value: str = "temp_
     runs = stitched.filter(F.col("v").isNotNull()).groupBy(*keys, "run").agg(
         F.sum("n").alias("readings"), F.any_value("v").alias("value_c"),
         F.min("first").alias("first"), F.max("last").alias("last"))
-    return runs.filter(F.col("readings") >= min_length).select(
+    runs = runs.filter(F.col("readings") >= min_length).drop("run").unionByName(inside)
+    return runs.select(
         *keys, F.col("first.ts").alias("run_start"), F.col("last.ts").alias("run_end"),
         F.col("readings").cast("long"), "value_c")
 
@@ -226,10 +232,10 @@ def late_rows_weekly(readings: DataFrame, keys=("station_id",), late_after_days:
 
 def station_last_seen(readings: DataFrame, keys=("station_id",)) -> DataFrame:
     """Latest reading and load per key, and days since the network's newest
-    reading (a scalar subquery, computed once)."""
+    reading, which is taken from the one row per key."""
     keys = list(keys)
     per = readings.groupBy(*keys).agg(F.max("ts").alias("last_ts"), F.max("loaded_at").alias("last_loaded_at"))
-    newest = readings.select(F.max(day_of("ts"))).scalar()
+    newest = F.max(day_of("last_ts")).over(Window.partitionBy(F.lit(1)))
     return per.withColumn("days_silent", F.datediff(newest, day_of("last_ts")).cast("int"))
 
 

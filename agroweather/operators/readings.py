@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agroweather.config import DEFAULT_CONFIG, ReportConfig
-from agroweather.functions.cleaning import (decimal_value, finite, number_text, time_value, unicode_trim,
-                                            unitless)
+from agroweather.functions.cleaning import (decimal_value, finite, number_text, parse_reading_time, time_value,
+                                            unicode_trim, unitless)
 from agroweather.functions.measures import rain_depth, solar_energy, thermal_for
 
 REUPLOAD_SUFFIX = " (1).xlsx"
@@ -107,6 +107,12 @@ def clean_readings(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG, keep=(
     return distinct.withColumn("thermal_ch", thermal_for("temp_c", config)).select(*READING_COLUMNS, *keep)
 
 
+def untimed_rows(raw: DataFrame) -> DataFrame:
+    """Distinct landed rows that are no readings because their time is NULL or
+    cannot be read."""
+    return distinct_landed_rows(raw.filter(parse_reading_time("fecha").isNull()))
+
+
 def distinct_landed_rows(raw: DataFrame, skip_reuploads: bool = True) -> DataFrame:
     """Landed rows with retried copies removed, text left as landed."""
     rows = raw.filter(~is_reupload("source_file")) if skip_reuploads else raw

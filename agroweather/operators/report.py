@@ -95,6 +95,12 @@ def order_columns(table: DataFrame, names) -> DataFrame:
     return table.select(*[F.col(f"`{n}`") for n in names if n in present])
 
 
+def published(summary: DataFrame, keys=("station_id",)) -> DataFrame:
+    """The summary as growers read it: display labels in report order, after
+    the key columns."""
+    return order_columns(label_columns(summary), [*keys, *DISPLAY_LABELS.values()])
+
+
 def chronological(table: DataFrame, keys=("station_id",), time_col: str = "week_start") -> DataFrame:
     """Number each key's rows from 1 in ascending time and sort by key and
     time (the position survives writers and readers that lose row order)."""

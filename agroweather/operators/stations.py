@@ -26,7 +26,7 @@ def station_directory(stations: DataFrame, readings: DataFrame) -> DataFrame:
                                               F.count(F.lit(1)).alias("readings"))
     reg = stations.select("station_id", "station_code", clean_name().alias("name"), "region_code")
     j = reg.join(span, "station_id", "left")
-    return j.select("station_id", "station_code", "name", F.lower("name").alias("name_key"), "region_code",
+    return j.select("station_id", "station_code", "name", F.lower(F.upper("name")).alias("name_key"), "region_code",
                     "first_ts", "last_ts", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"))
 
 

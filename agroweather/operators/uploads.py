@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agroweather.functions.calendar import wall_seconds
 from agroweather.functions.cleaning import parse_reading_time
 from agroweather.operators.readings import is_reupload, original_file
 from agroweather.sources.landed import MEASURE_CELLS, REQUIRED_HEADERS
@@ -77,7 +78,7 @@ def file_load_latency(uploads: DataFrame, raw: DataFrame, backfill_hours: float
     per_file = raw.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_landed"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
     j = uploads.join(per_file, "source_file", "left")
-    delay = F.timestamp_diff("SECOND", F.col("last_ts"), F.col("loaded_at")) / 3600.0
+    delay = (wall_seconds("loaded_at") - wall_seconds("last_ts")) / 3600.0
     return j.select(
         "source_file", "station_id", "loaded_at", "first_ts", "last_ts",
         F.coalesce("rows_landed", F.lit(0)).cast("long").alias("rows_landed"),

@@ -27,8 +27,12 @@ WEEKLY_MEASURES = (
 
 def daily_report_rows(readings: DataFrame, keys=("station_id",), config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Daily aggregates with cycles and the trailing 60-day totals."""
+    return report_rows(daily_aggregates(readings, keys, config), keys, config)
+
+
+def report_rows(daily: DataFrame, keys=("station_id",), config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily aggregates, new or stored, with cycles and trailing totals."""
     keys = list(keys)
-    daily = daily_aggregates(readings, keys, config)
     daily = with_cycles(daily, keys, config)
     return daily_rolling_totals(daily, keys, config.rolling_days, config.frame)
 
@@ -62,6 +66,11 @@ def weekly_from_daily(daily: DataFrame, keys=("station_id",), config: ReportConf
     return weekly.select(*keys, "week_start", *WEEKLY_MEASURES)
 
 
+def weekly_summary_of_days(daily: DataFrame, keys=("station_id",), config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The weekly summary from daily aggregates that are already there."""
+    return weekly_from_daily(report_rows(daily, keys, config), keys, config)
+
+
 def weekly_climate_summary(readings: DataFrame, keys=("station_id",), config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per ``keys`` and Monday week: the 17 report columns of the weekly
     summary (``keys=[]`` pools every reading into one series)."""

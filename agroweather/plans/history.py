@@ -25,13 +25,14 @@ DEFAULT_CUTOFFS = ("2020-07-01 00:00:00", "2022-01-01 00:00:00", "2023-07-01 00:
 def weekly_summary_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The summary as of a past load and whether each week has changed since.
 
-    The deduplicated readings, with each one's first load time, are written
-    once under the checkpoint root; the past and the present summary both
-    read that table, so the landed text is scanned and shuffled only once.
+    Daily figures, split by whether the readings were loaded by then, are
+    written once under the checkpoint root.  The past and the present summary
+    both read that small table.
     """
-    out = new_run_dir(spark, "readings_first_load")
-    sinks.write_table(clean_readings_first_load(landed.readings_raw(spark, data_dir)), out)
-    return history.summary_as_of(spark.read.parquet(out), as_of, KEYS)
+    out = new_run_dir(spark, "days_by_load")
+    readings = clean_readings_first_load(landed.readings_raw(spark, data_dir))
+    sinks.write_table(history.days_by_load(readings, as_of, KEYS), out)
+    return history.summary_as_of(spark.read.parquet(out), KEYS)
 
 
 def refresh_weekly_summary(spark: SparkSession, data_dir: str, state_dir: str, cutoff) -> DataFrame:

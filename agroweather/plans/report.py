@@ -16,7 +16,7 @@ from agroweather.operators import report as rep
 from agroweather.operators.cycles import cycle_calendar as build_cycle_calendar
 from agroweather.operators.cycles import with_cycles
 from agroweather.operators.daily import daily_aggregates, daily_station_summary as daily_summary_table
-from agroweather.operators.readings import READING_COLUMNS, clean_readings as clean
+from agroweather.operators.readings import READING_COLUMNS, clean_readings as clean, untimed_rows
 from agroweather.operators.rolling import by, daily_rolling_totals as rolling_totals, weekly_rolling
 from agroweather.operators.weekly import daily_report_rows, weekly_climate_summary as weekly_summary
 from agroweather.session import new_run_dir
@@ -30,22 +30,26 @@ def readings(spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings, written as a table under the checkpoint root and read
-    back, so later jobs start from the stored readings."""
+    """Typed readings, stored as a table under the checkpoint root and read
+    back.  Rows whose time cannot be read are set aside in a table beside it,
+    with their text as landed."""
     out = new_run_dir(spark, "clean_readings")
-    sinks.write_table(readings(spark, data_dir), out)
-    return spark.read.parquet(out).select(*READING_COLUMNS)
+    sinks.write_table(readings(spark, data_dir), f"{out}/readings")
+    sinks.write_table(untimed_rows(landed.readings_raw(spark, data_dir)), f"{out}/set_aside")
+    return spark.read.parquet(f"{out}/readings").select(*READING_COLUMNS)
 
 
 def build_weekly_report(spark: SparkSession, data_dir: str, out_dir: str,
                         config: ReportConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> dict[str, str]:
     """The report job: store clean readings, then the weekly summary (with
-    column descriptions) and its dictionary beside them."""
+    column descriptions), its dictionary, and the summary as published, with
+    display labels in report order, beside them."""
     readings_path = sinks.write_table(readings(spark, data_dir, config), f"{out_dir}/readings")
     stored = spark.read.parquet(readings_path)
     summary = rep.with_descriptions(weekly_summary(stored, KEYS, config), config)
     paths = sinks.report_sink(summary, rep.data_dictionary(spark, summary, config), out_dir, fmt)
-    return {"readings": readings_path, **paths}
+    published = rep.published(spark.read.parquet(paths["summary"]) if fmt == "parquet" else summary)
+    return {"readings": readings_path, "published": sinks.write_table(published, f"{out_dir}/published", fmt), **paths}
 
 
 def weekly_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,24 @@
 """Keeping stored results current as workbook loads land.
 
-All jobs share one stored table of typed readings (deduplicated by
-(source_file, row_no), bucketed by station).  A new batch of landed rows is
-merged into it, and only what the batch can change is recomputed:
+Every batch of landed rows is typed and added to a log of readings, partitioned
+by month.  From there only what the batch can change is worked out again, and
+added to the log of its table under the number of the run:
 
-* daily totals: the (station, day) pairs the batch touches;
-* the weekly summary: every week of the stations the batch touches, because
-  a late row can change trailing totals, cycle numbers and day counts of all
-  later weeks of its station;
-* current readings: the (station, ts) pairs the batch touches.
+* daily aggregates of the (station, day) pairs the batch touches, from the
+  readings of their months;
+* the weekly summary of the stations it touches, from their stored days, as a
+  late row can change trailing totals, cycle numbers and day counts of all
+  later weeks;
+* current readings: the latest copy of each (station, ts) in the batch.
+
+Nothing stored is ever rewritten, so a batch costs what it touches, and a run
+that stops anywhere leaves all earlier results in place.  Repeating it adds a
+newer version of the same results.
 
 The batch comes either from a Structured Streaming file source (each micro
 batch through ``foreachBatch``, with the stream checkpoint recording which
 files were processed) or from a load-time range of the landing table (with a
-progress marker recording the last merged load time).  Every merge is
-idempotent, so a batch repeated after a failure changes nothing.
+progress marker recording the last merged load time).
 """
 
 from __future__ import annotations
@@ -26,12 +30,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agroweather.config import DEFAULT_CONFIG, ReportConfig
+from agroweather.operators.daily import daily_aggregates
 from agroweather.operators.readings import clean_readings
-from agroweather.operators.weekly import weekly_climate_summary
+from agroweather.operators.weekly import weekly_summary_of_days
 from agroweather.sources.landed import READINGS_RAW_SCHEMA
 from agroweather.streaming import store
-from agroweather.streaming.store import BUCKET, bucket_of
+from agroweather.streaming.store import RUN
 
+KEYS = ["station_id"]
 DAILY_TOTAL_COLUMNS = ("station_id", "day", "readings", "temp_min_c", "temp_max_c", "rain_mm", "energy_whm2",
                        "thermal_ch", "solar_max_wm2")
 CURRENT_COLUMNS = ("station_id", "ts", "source_file", "row_no", "loaded_at", "temp_c", "humidity_pct",
@@ -42,87 +48,54 @@ def _path(state_dir: str, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}"
 
 
-def typed_batch(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG, buckets: int = store.DEFAULT_BUCKETS) -> DataFrame:
-    """Landed rows to typed readings with their load time and bucket."""
-    return clean_readings(raw, config, keep=("loaded_at",)).withColumn(BUCKET, bucket_of("station_id", buckets))
-
-
-def _first_copy(df: DataFrame, keys) -> DataFrame:
-    return df.dropDuplicates(list(keys))
-
-
-def merge_readings(spark: SparkSession, state_dir: str, batch: DataFrame) -> None:
-    """Add the batch's readings to the stored readings; a copy of a reading
-    already stored changes nothing."""
-    store.merge_by_key(spark, _path(state_dir, "readings"), batch, ["source_file", "row_no"], _first_copy)
-
-
-def _touched(batch: DataFrame, keys) -> tuple[DataFrame, list[int]]:
-    keys_df = batch.select(*keys, BUCKET).distinct()
-    buckets = [r[0] for r in keys_df.select(BUCKET).distinct().collect()]
-    return keys_df, buckets
-
-
-def _stored_readings(spark: SparkSession, state_dir: str, buckets: list[int]) -> DataFrame:
-    """Stored readings of the given buckets (partition pruning)."""
-    return spark.read.parquet(_path(state_dir, "readings")).filter(F.col(BUCKET).isin(buckets))
+def typed_batch(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Landed rows to typed readings with their load time, day and month."""
+    day = F.col("ts").cast("date")
+    return clean_readings(raw, config, keep=("loaded_at",)).withColumns({
+        "day": day, "month": F.year(day) * 100 + F.month(day)})
 
 
-def replace_keys(spark: SparkSession, path: str, recomputed: DataFrame, keys) -> None:
-    """Replace every stored row whose ``keys`` appear in ``recomputed``."""
-    keys = list(keys)
-    stored = store.read_stored(spark, path)
-    content = recomputed
-    if stored is not None:
-        buckets = [r[0] for r in recomputed.select(BUCKET).distinct().collect()]
-        kept = (stored.filter(F.col(BUCKET).isin(buckets))
-                .join(recomputed.select(*keys).distinct(), keys, "left_anti")
-                .select(*recomputed.columns))
-        content = kept.unionByName(recomputed)
-    store.replace_buckets(spark, path, content)
+def _log(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """A stored log; an empty table with the same columns before any row."""
+    readings = typed_batch(spark.createDataFrame([], READINGS_RAW_SCHEMA))
+    if name == "readings":
+        shape = readings
+    elif name == "current":
+        shape = readings.select(*CURRENT_COLUMNS)
+    else:
+        shape = daily_aggregates(readings, KEYS)
+        shape = weekly_summary_of_days(shape, KEYS) if name == "weekly" else shape
+    return store.read_log(spark, _path(state_dir, name), shape)
 
 
-def daily_totals(readings: DataFrame) -> DataFrame:
-    """Per station and day: readings, temperature extremes, rain, energy,
-    degree-hours (0 when all NULL) and peak irradiance."""
-    return readings.groupBy("station_id", F.col("ts").cast("date").alias("day"), BUCKET).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.min("temp_c").alias("temp_min_c"), F.max("temp_c").alias("temp_max_c"),
-        F.coalesce(F.sum("rain_mm"), F.lit(0.0)).alias("rain_mm"),
-        F.coalesce(F.sum("energy_whm2"), F.lit(0.0)).alias("energy_whm2"),
-        F.coalesce(F.sum("thermal_ch"), F.lit(0.0)).alias("thermal_ch"),
-        F.max("solar_wm2").alias("solar_max_wm2"))
+def _add_readings(spark: SparkSession, state_dir: str, raw: DataFrame, config: ReportConfig, run: int) -> DataFrame:
+    """Add the batch's readings to their log and return them."""
+    store.append(typed_batch(raw, config), _path(state_dir, "readings"), run, "month")
+    return _log(spark, state_dir, "readings").filter(F.col(RUN) == run)
 
 
-def update_daily_totals(spark: SparkSession, state_dir: str, raw_batch: DataFrame) -> None:
-    """Merge one batch of landed rows and refresh the days it touches."""
-    batch = typed_batch(raw_batch).persist()
-    merge_readings(spark, state_dir, batch)
-    days, buckets = _touched(batch.withColumn("day", F.col("ts").cast("date")), ["station_id", "day"])
-    if not buckets:
-        batch.unpersist()
-        return
-    readings = _stored_readings(spark, state_dir, buckets)
-    readings = readings.join(days.drop(BUCKET), [readings["station_id"] == days["station_id"],
-                                                 readings["ts"].cast("date") == days["day"]], "left_semi")
-    replace_keys(spark, _path(state_dir, "daily"), daily_totals(readings), ["station_id", "day"])
-    batch.unpersist()
+def update_daily_totals(spark: SparkSession, state_dir: str, raw_batch: DataFrame,
+                        config: ReportConfig = DEFAULT_CONFIG, run: int | None = None) -> None:
+    """Add one batch of landed rows and refresh the days it touches."""
+    run = run or store.new_run()
+    batch = _add_readings(spark, state_dir, raw_batch, config, run)
+    months = [r[0] for r in batch.select("month").distinct().collect()]
+    readings = _log(spark, state_dir, "readings").filter(F.col("month").isin(months))
+    readings = readings.join(batch.select("station_id", "day").distinct(), ["station_id", "day"], "left_semi")
+    days = daily_aggregates(readings.dropDuplicates(["source_file", "row_no"]), KEYS, config)
+    store.append(days, _path(state_dir, "daily"), run)
 
 
 def update_weekly_summary(spark: SparkSession, state_dir: str, raw_batch: DataFrame,
                           config: ReportConfig = DEFAULT_CONFIG) -> None:
-    """Merge one batch of landed rows and rebuild the summary of the stations
-    it touches."""
-    batch = typed_batch(raw_batch, config).persist()
-    merge_readings(spark, state_dir, batch)
-    stations, buckets = _touched(batch, ["station_id"])
-    if not buckets:
-        batch.unpersist()
-        return
-    readings = _stored_readings(spark, state_dir, buckets).join(stations.drop(BUCKET), "station_id", "left_semi")
-    summary = weekly_climate_summary(readings, ["station_id"], config).withColumn(BUCKET, bucket_of("station_id"))
-    replace_keys(spark, _path(state_dir, "weekly"), summary, ["station_id"])
-    batch.unpersist()
+    """Add one batch of landed rows and rebuild the summary of the stations it
+    touches from their stored days."""
+    run = store.new_run()
+    update_daily_totals(spark, state_dir, raw_batch, config, run)
+    days = _log(spark, state_dir, "daily")
+    touched = days.filter(F.col(RUN) == run).select("station_id").distinct()
+    days = store.newest(days.join(touched, "station_id", "left_semi"), ["station_id", "day"])
+    store.append(weekly_summary_of_days(days, KEYS, config), _path(state_dir, "weekly"), run)
 
 
 def _latest_reading(df: DataFrame, keys) -> DataFrame:
@@ -135,9 +108,10 @@ def _latest_reading(df: DataFrame, keys) -> DataFrame:
 
 
 def upsert_current_readings(spark: SparkSession, state_dir: str, raw_batch: DataFrame) -> None:
-    """Upsert one batch into the table of current readings per (station, ts)."""
-    batch = typed_batch(raw_batch).select(*CURRENT_COLUMNS, BUCKET)
-    store.merge_by_key(spark, _path(state_dir, "current"), batch, ["station_id", "ts"], _latest_reading)
+    """Add the batch's latest copy of each (station, ts) to the table of
+    current readings; reading it picks the latest over all batches."""
+    batch = _latest_reading(typed_batch(raw_batch).select(*CURRENT_COLUMNS), ["station_id", "ts"])
+    store.append(batch.select(*CURRENT_COLUMNS), _path(state_dir, "current"), store.new_run())
 
 
 def run_by_load_time(spark: SparkSession, raw: DataFrame, state_dir: str, cutoff, update) -> None:
@@ -171,4 +145,8 @@ def stream_landing(spark: SparkSession, landing_dir: str, state_dir: str, update
 
 
 def stored(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(_path(state_dir, name)).drop(BUCKET)
+    """The stored ``daily``, ``weekly`` or ``current`` table as it stands."""
+    log = _log(spark, state_dir, name)
+    if name == "current":
+        return _latest_reading(log.drop(RUN), ["station_id", "ts"]).select(*CURRENT_COLUMNS)
+    return store.newest(log, ["station_id", "day"] if name == "daily" else KEYS)

@@ -1,81 +1,50 @@
-"""Stored tables that are updated in place, bucket by bucket.
+"""Stored tables that only grow.
 
-A stored table is a Parquet dataset partitioned by ``bucket``, a hash of the
-station id.  An update recomputes the full content of only the buckets it
-touches, stages it, and then overwrites just those partitions (dynamic
-partition overwrite), so each run rewrites work proportional to what changed.
-Staging first means a table is never read and overwritten by the same job.
-
-Every update is deterministic given its inputs, so a run that stops half way
-can simply be repeated; progress markers are written last.
+A table is a log of Parquet files.  Each run adds rows marked with its number,
+and the newest run that has rows for a key holds that key's result.  Files are
+never rewritten, so a stop between any two writes loses nothing that was
+stored, and repeating the run puts a complete newer version over what the
+stopped one left.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+RUN = "run"
 
 
-def bucket_of(key: str = "station_id", buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def new_run() -> int:
+    """A number larger than that of any earlier run."""
+    return time.time_ns() // 1000
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def read_log(spark: SparkSession, path: str, shape: DataFrame) -> DataFrame:
+    """All rows of a log, with the columns of ``shape`` and the run number; no
+    rows when nothing has been stored."""
+    columns = shape.withColumn(RUN, F.lit(0).cast("long"))
+    if not exists(spark, path):
+        return columns.limit(0)
+    return spark.read.schema(columns.schema).parquet(path)
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the same run (staging only)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
+def append(rows: DataFrame, path: str, run: int, *partition_by: str) -> None:
+    writer = rows.withColumn(RUN, F.lit(run).cast("long")).write.mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The stored table, or None before its first write."""
-    if not exists(spark, path):
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
-def replace_buckets(spark: SparkSession, path: str, content: DataFrame) -> None:
-    """Make ``content`` the whole content of the buckets it holds.
-
-    ``content`` must carry a ``bucket`` column and every row that should
-    remain in those buckets.  Buckets it does not mention are left as they
-    are.
-    """
-    staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    content.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    remove_own(spark, staging)
-
-
-def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys, resolve) -> None:
-    """Upsert ``updates`` (with ``bucket``) into the stored table: the rows of
-    the touched buckets are unioned with the updates and ``resolve`` reduces
-    them to one row per key.  ``resolve`` must be order-independent so that
-    repeated or reordered merges give the same table."""
-    stored = read_stored(spark, path)
-    if stored is not None:
-        touched = updates.select(BUCKET).distinct()
-        old = stored.join(touched, BUCKET, "left_semi").select(*updates.columns)
-        updates = old.unionByName(updates)
-    replace_buckets(spark, path, resolve(updates, keys))
+def newest(log: DataFrame, keys) -> DataFrame:
+    """The rows of the newest run for each key."""
+    last = log.groupBy(*keys).agg(F.max(RUN).alias(RUN))
+    return log.join(last, [*keys, RUN]).drop(RUN).select(*[c for c in log.columns if c != RUN])
 
 
 def read_progress(spark: SparkSession, state_dir: str):
@@ -83,11 +52,10 @@ def read_progress(spark: SparkSession, state_dir: str):
     path = f"{state_dir.rstrip('/')}/progress"
     if not exists(spark, path):
         return None
-    return spark.read.parquet(path).agg(F.max("last_loaded_at")).first()[0]
+    return spark.read.schema("last_loaded_at timestamp_ntz").parquet(path).agg(F.max("last_loaded_at")).first()[0]
 
 
 def write_progress(spark: SparkSession, state_dir: str, last_loaded_at) -> None:
     """Record the load time up to which every row has been merged."""
-    path = f"{state_dir.rstrip('/')}/progress"
     row = spark.createDataFrame([(last_loaded_at,)], "last_loaded_at timestamp_ntz")
-    row.coalesce(1).write.mode("overwrite").parquet(path)
+    row.coalesce(1).write.mode("append").parquet(f"{state_dir.rstrip('/')}/progress")
