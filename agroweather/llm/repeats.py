@@ -6,7 +6,7 @@ digits first, and a group that a digit leaves with one member drops out, so
 groups that are still equal at full depth are the repeated strings:
 
 1. Of each text only the suffixes at its *anchors* enter the sort.  Anchors
-   are the positions whose 32-byte gram hashes smallest within some 100-byte
+   are the positions whose 56-byte gram hashes smallest within some 100-byte
    window.  Equal windows have equal anchors, so no repeat can hide.
 2. First digit: the gram at the anchor.  Second digit: everything a window
    over that gram can cover.  Occurrences that equal an earlier one here are
@@ -36,7 +36,7 @@ import agroweather
 from agroweather.llm.columns import free_name
 from agroweather.session import new_run_dir, ship_package
 
-WINDOW, GRAM = 100, 32
+WINDOW, GRAM = 100, 56
 REACH = WINDOW - GRAM
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 # Anchors gathered before repeats among them are looked for.
