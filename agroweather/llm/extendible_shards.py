@@ -84,7 +84,7 @@ def with_shards(documents: DataFrame, id_column: str = "doc_id", text_column: st
     path = new_run_dir(spark, "shard-directory")
     directory.write.parquet(path)
     directory = spark.read.parquet(path)
-    depths = sorted(r[0] for r in directory.select("depth").distinct().collect())
+    depths = sorted(r[0] for r in directory.select("depth").distinct().collect()) or [0]
     depth, prefix, value = (free_name(documents.columns, n) for n in ("shard_depth", "shard_prefix", "shard_hash"))
     bits = F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0"))
     name = F.when(F.col("depth") == 0, "").otherwise(bits).alias("name")

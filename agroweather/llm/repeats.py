@@ -109,7 +109,10 @@ def _batch(digit, next_digit, ids, places) -> Iterator[pa.RecordBatch]:
         return
     digit, next_digit, ids, places = map(np.concatenate, (digit, next_digit, ids, places))
     order = np.lexsort((places, ids, next_digit, digit))
-    digit, next_digit, ids, places = digit[order], next_digit[order], ids[order], places[order]
+    rows = np.stack([digit, next_digit, ids.astype(np.uint64), places.astype(np.uint64)])[:, order]
+    fresh = np.ones(len(order), dtype=bool)
+    fresh[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)  # not the same place of a repeated row
+    digit, next_digit, ids, places = (column[order][fresh] for column in (digit, next_digit, ids, places))
     repeated = np.zeros(len(digit), dtype=bool)
     repeated[1:] = (digit[1:] == digit[:-1]) & (next_digit[1:] == next_digit[:-1])
     # Known repeats are spread by their document, not by their common digit.
@@ -164,9 +167,10 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _occurrence(rows: DataFrame) -> DataFrame:
-    """Adds ``repeated``: whether an earlier row has the same two digits."""
+    """Adds ``repeated``: whether the same two digits occur at an earlier
+    place.  Repeated rows share their place, so they do not count twice."""
     equal = Window.partitionBy("digit", "next_digit").orderBy("id", "place")
-    return rows.withColumn("repeated", F.col("next_digit").isNull() | (F.row_number().over(equal) > 1))
+    return rows.withColumn("repeated", F.col("next_digit").isNull() | (F.rank().over(equal) > 1))
 
 
 def _by_document(rows: DataFrame, name: str) -> DataFrame:
