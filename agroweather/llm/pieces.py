@@ -24,7 +24,7 @@ from agroweather.session import ship_package
 
 SPACE = "▁"
 # Words remembered by a task before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class PieceModel:
@@ -35,9 +35,11 @@ class PieceModel:
         ids = range(source.get_piece_size())
         self.pieces = [source.id_to_piece(i) for i in ids]
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if source.is_byte(i)}
-        self.values = {i: bytes([value]) for value, i in self.bytes.items()}
         special = {i for i in ids if source.is_byte(i) or source.is_control(i) or source.is_unknown(i)}
-        self.silent = {i for i in special if i not in self.values}
+        # What each id adds to a text; control pieces add nothing.
+        self.spelled = [b"" if i in special else p.encode() for i, p in enumerate(self.pieces)]
+        for value, i in self.bytes.items():
+            self.spelled[i] = bytes([value])
         self.ids = {self.pieces[i]: i for i in ids if i not in special}
         self.order = {self.pieces[i]: -source.get_score(i) for i in self.ids.values()}
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
@@ -92,7 +94,7 @@ class PieceModel:
 
     def decode(self, ids) -> str:
         """The text of piece ids; bytes that are no character become U+FFFD."""
-        text = b"".join(self.values.get(i) or self.pieces[i].encode() for i in ids if i not in self.silent)
+        text = b"".join([self.spelled[i] for i in ids])
         return text.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
@@ -123,6 +125,22 @@ def encode(text: Column, model_path: str) -> Column:
     return ids(text)
 
 
+def encode_checked(text: Column, model_path: str) -> Column:
+    """A struct of the ``pieces`` of each whole text and whether they decode to
+    it again (``round_trip``), with each text encoded once."""
+    name = _on_tasks(model_path)
+
+    @F.pandas_udf("pieces array<int>, round_trip boolean")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        from pyspark import SparkFiles
+        model = _model(SparkFiles.get(name))
+        ids = [model.encode(t) for t in texts]
+        same = [model.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)]
+        return pd.DataFrame({"pieces": ids, "round_trip": same})
+
+    return checked(text)
+
+
 def decode(ids: Column, model_path: str) -> Column:
     """The text that piece ids stand for; empty for none, NULL for NULL."""
     name = _on_tasks(model_path)

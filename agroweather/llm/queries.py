@@ -84,8 +84,7 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and hash of every document's pieces, and whether they decode to
     its text again."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = docs.withColumn("pieces", pieces.encode(F.col("text"), piece_model()))
-    same = pieces.decode(F.col("pieces"), piece_model()) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"),
-                        F.xxhash64("pieces").alias("pieces_hash"), same.alias("round_trip"))
+    docs = read_table(spark, data_dir, "documents")
+    coded = docs.select("doc_id", pieces.encode_checked(F.col("text"), piece_model()).alias("coded"))
+    return coded.select("doc_id", F.size("coded.pieces").cast("long").alias("n_pieces"),
+                        F.xxhash64("coded.pieces").alias("pieces_hash"), "coded.round_trip")
