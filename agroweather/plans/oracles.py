@@ -1,9 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what the jobs return.
 
 Each ``sql/<job>.sql`` file holds the final query of one job.  The shared
-fragments define the typed readings (``_readings.sql``) and the weekly
-summary in the report's own step-by-step shape (``_weekly.sql``); they are
-prefixed as common table expressions.  The SQL runs over the landing tables
+fragments define the typed readings (``_readings.sql``), the weekly summary
+in the report's own step-by-step shape (``_weekly.sql``) and the water use of
+days and weeks (``_water.sql``); they are prefixed as common table expressions.  The SQL runs over the landing tables
 registered under their names (readings_raw, stations, upload_files) and is
 used by the tests to check the Spark jobs against an independent engine.
 """
@@ -24,8 +24,9 @@ def job_sql(name: str) -> str:
     """Complete SQL for one job."""
     body = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").strip()
     head = "WITH " + _fragment("readings") + ",\n" + _fragment("weekly")
-    sep = "\n" if body.startswith(",") else "\n"
-    return head + sep + body
+    if "weekwater" in body:
+        head += "\n" + _fragment("water")
+    return head + "\n" + body
 
 
 def job_names() -> list[str]:

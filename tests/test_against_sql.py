@@ -3,10 +3,10 @@ the same tables: same columns, same rows, values equal within float noise."""
 
 import pytest
 
-from agroweather.plans import analysis, checks, history, oracles, report
+from agroweather.plans import analysis, checks, field, history, oracles, report
 from compare import diff
 
-MODULES = (report, checks, analysis, history)
+MODULES = (report, checks, analysis, field, history)
 
 
 def _job(name):
@@ -29,7 +29,9 @@ def test_job_matches_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", ["weekly_climate_summary", "clean_readings", "quarantine_bad_readings",
                                   "duplicate_timestamps", "flatline_sensors", "reading_gaps",
                                   "reupload_differences", "station_registry_gaps", "current_readings_upsert",
-                                  "weekly_summary_lenient_units", "chill_hours_by_cycle"])
+                                  "weekly_summary_lenient_units", "chill_hours_by_cycle",
+                                  "frost_window_by_cycle", "weekly_water_balance", "capped_degree_hours_weekly",
+                                  "station_pair_temperature_agreement", "outage_filled_daily_series"])
 def test_job_matches_sql_odd(spark, odd_dir, name):
     problems = diff(_job(name)(spark, odd_dir), odd_dir, name)
     assert not problems, "\n".join(problems)
