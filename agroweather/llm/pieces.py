@@ -1,15 +1,14 @@
 """SentencePiece encoding and decoding with a public byte-pair model.
 
-Pieces never reach from one word into the next, so a text is encoded word by
-word, and each task keeps the pieces of the words it has met.  Within a word,
-neighbouring symbols merge in the order of the model's scores, the leftmost
-first among equals; characters that the model lacks become byte pieces.
+Pieces never reach from one word into the next, so a task encodes each word
+once, keeps its pieces, and puts texts together from them.  Memory then
+follows the words a task has met and not the length of a text.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -23,74 +22,49 @@ import agroweather
 from agroweather.session import ship_package
 
 SPACE = "▁"
-# Words remembered by a task before it starts afresh.
-REMEMBERED = 200_000
+WORDS = re.compile(f"[ {SPACE}]+[^ {SPACE}\n]*|[^ {SPACE}\n]+|\n")
+# Characters of words that a task remembers before it starts afresh.
+REMEMBERED = 4_000_000
 
 
 class PieceModel:
-    """The pieces of a model file with their ids and merge order."""
+    """A model file with the pieces of the words met so far."""
 
     def __init__(self, path: str) -> None:
-        source = sentencepiece.SentencePieceProcessor(model_file=path)
-        ids = range(source.get_piece_size())
-        self.pieces = [source.id_to_piece(i) for i in ids]
-        self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if source.is_byte(i)}
-        special = {i for i in ids if source.is_byte(i) or source.is_control(i) or source.is_unknown(i)}
+        self.model = source = sentencepiece.SentencePieceProcessor(model_file=path)
         # What each id adds to a text; control pieces add nothing.
-        self.spelled = [b"" if i in special else p.encode() for i, p in enumerate(self.pieces)]
-        for value, i in self.bytes.items():
-            self.spelled[i] = bytes([value])
-        self.ids = {self.pieces[i]: i for i in ids if i not in special}
-        self.order = {self.pieces[i]: -source.get_score(i) for i in self.ids.values()}
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
-            raise ValueError("the model has pieces that span words")
-        # No piece holds a line break, so lines end words too.
-        ends = "" if any("\n" in p for p in self.ids) else "\n"
-        self.words = re.compile(f"{SPACE}+[^{SPACE}{ends}]*|[^{SPACE}{ends}]+|\n")
-        self.known: dict[str, list[int]] = {}
+        self.spelled = []
+        for i in range(source.get_piece_size()):
+            piece = source.id_to_piece(i)
+            if source.is_byte(i):
+                self.spelled.append(bytes([int(piece[3:5], 16)]))
+            elif source.is_control(i) or source.is_unknown(i):
+                self.spelled.append(b"")
+            elif "\n" in piece or re.search(f"[^{SPACE}]{SPACE}", piece):
+                raise ValueError(f"piece {piece!r} spans words")
+            else:
+                self.spelled.append(piece.encode())
+        self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a text; none for an empty one."""
-        found: list[int] = []
-        if text:
-            known = self.known
-            if len(known) > REMEMBERED:
-                known.clear()
-            for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-                ids = known.get(word)
-                if ids is None:
-                    ids = self.merged(word)
-                    if len(word) < 64:
-                        known[word] = ids
-                found += ids
-        return np.array(found, dtype=np.int32)
-
-    def merged(self, word: str) -> list[int]:
-        """Ids of one word's pieces after all merges."""
-        order = self.order
-        parts: list[str] = list(word)
-        after = list(range(1, len(parts) + 1))
-        before = list(range(-1, len(parts) - 1))
-        waiting = [(order[pair], i, pair) for i in range(len(parts) - 1) if (pair := word[i:i + 2]) in order]
-        heapq.heapify(waiting)
-        while waiting:
-            _, i, pair = heapq.heappop(waiting)
-            j = after[i]
-            if j == len(parts) or not parts[i] or parts[i] + parts[j] != pair:
-                continue
-            parts[i], parts[j] = pair, ""
-            after[i] = k = after[j]
-            if k < len(parts):
-                before[k] = i
-                if (right := pair + parts[k]) in order:
-                    heapq.heappush(waiting, (order[right], i, right))
-            if (h := before[i]) >= 0 and (left := parts[h] + pair) in order:
-                heapq.heappush(waiting, (order[left], h, left))
-        ids: list[int] = []
-        for part in filter(None, parts):
-            own = self.ids.get(part)
-            ids += [own] if own is not None else [self.bytes[b] for b in part.encode("utf-8", "surrogatepass")]
-        return ids
+        if not text:
+            return np.empty(0, np.int32)
+        if self.held > REMEMBERED:
+            self.known.clear()
+            self.held = 0
+        words = WORDS.findall(" " + text)
+        self.learn(list(set(words).difference(self.known)))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+
+    def learn(self, words: list[str]) -> None:
+        """Keeps the pieces of new words.  The model puts a space before
+        whatever it encodes; a line break between keeps it off the word."""
+        lead = len(self.model.encode("\n"))
+        coded = self.model.encode(["\n" + w for w in words], num_threads=1)
+        self.known.update((w, array("i", ids[lead:]).tobytes()) for w, ids in zip(words, coded))
+        self.held += sum(map(len, words))
 
     def decode(self, ids) -> str:
         """The text of piece ids; bytes that are no character become U+FFFD."""

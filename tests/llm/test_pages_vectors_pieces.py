@@ -53,10 +53,18 @@ def test_top_products_match_brute_force(spark):
     assert segment_search.top_products(df.limit(0), df).count() == 0
 
 
+def test_pieces_do_not_depend_on_what_is_remembered(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 3)
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for text in ["one two", "two▁three", "▁ three one", "one two"]:
+        assert model.encode(text).tolist() == model.model.encode(text)
+
+
 def test_pieces_match_the_public_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = ["", "a  b ", "    deep\n\n  x", "Straße ﬁ é 日本 😀", "aaaaaaaaaaaaaaaa", "x" * 3000, "the end.\tThe end", None]
+    texts = ["", "a  b ", "    deep\n\n  x", "Straße ﬁ é 日本 😀", "aaaaaaaaaaaaaaaa", "x" * 3000, "the end.\tThe end", None,
+             "\n\n a\r\n", "a\x00b <s> <0x0A>"]
     df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("ids", pieces.encode(F.col("text"), path))
     for r in df.withColumn("back", pieces.decode(F.col("ids"), path)).collect():
         assert r.ids == library.encode(r.text or "") and r.back == (r.text or "")
