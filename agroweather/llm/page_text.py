@@ -6,7 +6,9 @@ is smoothed over neighbouring lines with a Gaussian, and a threshold between
 the two clusters of ratios tells content from furniture.  The element that
 holds most of the content lines' text is the content region: its lines are all
 kept, short ones too, except those in elements that mark themselves as
-furniture, such as menus, footers and reader comments.
+furniture, such as menus, footers and reader comments.  Where that element is
+no article, the text may be spread over several elements, so everything from
+the headline to the last content line is kept as well, without lines of links.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ FURNITURE = re.compile(
     r"nav\w*|menu|breadcrumbs?|pagination|pager|sidebar|side|widget|related|recommend\w*|share|sharing|social|comments?|"
     r"disqus|replies|footer|foot|masthead|header|complementary|contentinfo|search|login|hidden)(?:$|[\s_-])", re.I)
 SPACE = re.compile(r"\s+")
+# A line that ends like a sentence, or is as long as one.
+SENTENCE = re.compile(r"^.{40}|[.!?…。！？][\"'”’»)]*$")
 
 
 @dataclass
@@ -46,15 +50,19 @@ class Element:
     tag: str
     section: int
     hidden: bool
+    link: bool = False
 
 
 @dataclass
 class Line:
-    """A block of text, the section it stands in and the tags met in it."""
+    """A block of text, the section it stands in and the tags met in it.
+    ``heading`` is the level of a heading, ``linked`` the characters in links."""
 
     section: int
     hidden: bool
     tags: int = 0
+    heading: int = 0
+    linked: int = 0
     parts: list[str] = field(default_factory=list)
 
     @property
@@ -91,7 +99,7 @@ class LineReader(HTMLParser):
             if tag in SECTIONS:
                 self.sections.append((tag, section))
                 section = len(self.sections) - 1
-            self.open.append(Element(tag, section, hidden))
+            self.open.append(Element(tag, section, hidden, tag == "a" or self.open[-1].link and tag not in BLOCKS))
         if tag in BLOCKS:
             self._start_line()
         elif tag == "br":
@@ -99,6 +107,8 @@ class LineReader(HTMLParser):
         elif hidden != self.lines[-1].hidden:
             self._start_line()
         self.lines[-1].tags += 1
+        if tag in HEADINGS:
+            self.lines[-1].heading = int(tag[1])
 
     def _heads_article(self) -> bool:
         """Whether the next heading stands in the header of an article."""
@@ -116,6 +126,8 @@ class LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.lines[-1].parts.append(data)
+        if self.open[-1].link:
+            self.lines[-1].linked += len(data.strip())
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -156,23 +168,42 @@ def main_text(html: str | None) -> str:
     content = (ratios >= threshold(ratios)) & (sizes > 0)
     if not content.any():
         content = sizes > 0
-    inside = content_region(reader.sections, [line.section for line, _ in lines], sizes * content)
-    return "\n".join(text for line, text in lines if not line.hidden and inside[line.section])
+    region, is_article = content_region(reader.sections, [line.section for line, _ in lines], sizes * content)
+    kept = np.array([region[line.section] for line, _ in lines])
+    if not is_article:
+        kept |= content_span(lines, sizes, content)
+    return "\n".join(text for (_, text), keep in zip(lines, kept & (sizes > 0)) if keep)
 
 
-def content_region(sections: list[tuple[str, int]], places: list[int], weights: np.ndarray) -> list[bool]:
-    """Which sections belong to the innermost one with most of the content.
-    An article or main element around it is preferred, so that its own
-    sections stay together."""
+def content_region(sections: list[tuple[str, int]], places: list[int], weights: np.ndarray) -> tuple[list[bool], bool]:
+    """Which sections belong to the innermost one with most of the content,
+    and whether that is an article or main element.  Such an element is
+    preferred to those inside it, so that its own sections stay together."""
     total = np.bincount(places, weights, len(sections))
     for number in range(len(sections) - 1, 0, -1):
         total[sections[number][1]] += total[number]
     enough = [n for n, weight in enumerate(total) if weight > 0.5 * weights.sum()] or [0]
-    region = max([n for n in enough if sections[n][0] in ("article", "main")] or enough)
+    articles = [n for n in enough if sections[n][0] in ("article", "main")]
+    region = max(articles or enough)
     inside = [region == 0]
     for number, (_, around) in enumerate(sections[1:], 1):
         inside.append(number == region or inside[around])
-    return inside
+    return inside, bool(articles)
+
+
+def content_span(lines: list[tuple[Line, str]], sizes: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """The lines from the headline to the last line of content, without those
+    that are mostly links.  Sentences are content too: next to much longer
+    ones they can fall below the threshold."""
+    plain = (sizes > 0) & (np.array([line.linked for line, _ in lines]) <= sizes / 2)
+    content = plain & (content | np.array([bool(SENTENCE.search(text)) for _, text in lines]))
+    span = np.zeros(len(lines), dtype=bool)
+    if content.any():
+        first, last = np.nonzero(content)[0][[0, -1]]
+        # The last of the highest headings before the text.
+        headings = [(-lines[i][0].heading, i) for i in range(first) if plain[i] and lines[i][0].heading]
+        span[max(headings)[1] if headings else first:last + 1] = True
+    return span & plain
 
 
 def main_text_column(html: Column) -> Column:

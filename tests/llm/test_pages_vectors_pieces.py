@@ -1,6 +1,7 @@
 """Page text, vector search and piece encoding on rows made up for the tests."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -23,6 +24,18 @@ def test_article_without_furniture():
                                "Last é one, with some more words.")
 
 
+LONG = "The council decided on Monday to rebuild the bridge, which had been closed since the flood. " * 4
+
+
+@pytest.mark.parametrize("parts", [
+    ["<h1>Bridge</h1>", "<p>Work starts in May.</p>", f"<p>{LONG}</p><p>Ok.</p>"], [LONG, LONG[:130]],
+    ["<p>First.</p>", f"<p>{LONG}</p>", "<p>Second.</p>", "<p>Third.</p>"]])
+def test_text_spread_over_divs_is_kept_whole(parts):
+    menu = '<div><a href="/">Home</a> <a href="/news">All the news.</a></div>'
+    page = menu + menu.join(f"<div>{part}</div>" for part in parts) + menu
+    assert main_text(page).split() == re.sub("<[^>]*>", " ", " ".join(parts)).split()
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain", "plain"), ("<p>cut &am", "cut &am"), ("<nav>menu</nav>", ""), ("</p></div>x<", "x<"),
     ("<div>" * 5000 + "deep", "deep"), ("<p>a</p>\n<p> \xa0 </p><p>b c</p>", "a\nb c")])
