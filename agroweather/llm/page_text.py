@@ -6,7 +6,8 @@ is smoothed over neighbouring lines with a Gaussian, and a threshold between
 the two clusters of ratios tells content from furniture.  The element that
 holds most of the content lines' text is the content region: its lines are all
 kept, short ones too, except those in elements that mark themselves as
-furniture, such as menus, footers and reader comments.  Where that element is
+furniture, such as menus, footers and reader comments.  A mark on an element
+around the article or most of the text describes the page, so it hides nothing.  Where that element is
 no article, the text may be spread over several elements, so everything from
 the headline to the last content line is kept as well, without lines of links.
 """
@@ -29,7 +30,7 @@ tfoot th thead title tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 HIDDEN = frozenset("""head title style script noscript template iframe object svg canvas audio video select option
-button textarea input form nav aside footer header menu dialog""".split())
+button textarea input nav aside footer header menu dialog""".split())
 SECTIONS = frozenset("article main section div body td html".split())
 # Elements that an opening tag of the same kind ends when it was left open.
 SELF_CLOSING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
@@ -40,16 +41,37 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumbs?|pagination|pager|sidebar|side|widget|related|recommend\w*|share|sharing|social|comments?|"
     r"disqus|replies|footer|foot|masthead|header|complementary|contentinfo|search|login|hidden)(?:$|[\s_-])", re.I)
+# Marks of texts that are not the article's, however long they are.
+FOREIGN = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|newsletter|subscribe|related|"
+    r"recommend\w*|comments?|disqus|replies|hidden)(?:$|[\s_-])", re.I)
+# Names of a page's layout, such as has-sidebar and comments-open.
+LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled|on|off))(?!\S)", re.I)
 SPACE = re.compile(r"\s+")
 # A line that ends like a sentence, or is as long as one.
 SENTENCE = re.compile(r"^.{40}|[.!?…。！？][\"'”’»)]*$")
 
 
+@dataclass
+class Cover:
+    """An element that hides its text, unless it turns out to be a wrapper:
+    the number of the one around it, whether it may be a wrapper, and whether
+    it is known to hide nothing."""
+
+    around: int
+    may_wrap: bool
+    lifted: bool = False
+
+
+# Numbers of the covers for text in the open and for text that always is hidden.
+OPEN, SHUT = 0, 1
+
+
 @dataclass
 class Element:
     tag: str
     section: int
-    hidden: bool
+    cover: int
     link: bool = False
 
 
@@ -59,7 +81,7 @@ class Line:
     ``heading`` is the level of a heading, ``linked`` the characters in links."""
 
     section: int
-    hidden: bool
+    cover: int
     tags: int = 0
     heading: int = 0
     linked: int = 0
@@ -75,44 +97,65 @@ class LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[Element] = [Element("", 0, False)]
+        self.open: list[Element] = [Element("", 0, OPEN)]
+        self.covers = [Cover(OPEN, False, True), Cover(OPEN, False)]
         # Tag and enclosing section of each section, outer ones first.
         self.sections: list[tuple[str, int]] = [("", 0)]
         self.lines: list[Line] = []
         self._start_line()
 
     def _start_line(self) -> None:
-        self.lines.append(Line(self.open[-1].section, self.open[-1].hidden))
+        self.lines.append(Line(self.open[-1].section, self.open[-1].cover))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in SELF_CLOSING.get(self.open[-1].tag, ()):
             self.open.pop()
-        names = dict(attrs)
-        marks = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
-        hidden = self.open[-1].hidden or tag in HIDDEN or "hidden" in names
-        if not hidden and tag not in ("html", "body", "article", "main") and marks.strip():
-            hidden = bool(FURNITURE.search(marks))
-        if tag in HEADINGS and self._heads_article():
-            hidden = False
+        cover = self._cover(tag, dict(attrs))
         if tag not in VOID:
             section = self.open[-1].section
             if tag in SECTIONS:
                 self.sections.append((tag, section))
                 section = len(self.sections) - 1
-            self.open.append(Element(tag, section, hidden, tag == "a" or self.open[-1].link and tag not in BLOCKS))
+            self.open.append(Element(tag, section, cover, tag == "a" or self.open[-1].link and tag not in BLOCKS))
         if tag in BLOCKS:
             self._start_line()
         elif tag == "br":
             self.lines[-1].parts.append(" ")
-        elif hidden != self.lines[-1].hidden:
+        elif cover != self.lines[-1].cover:
             self._start_line()
         self.lines[-1].tags += 1
         if tag in HEADINGS:
             self.lines[-1].heading = int(tag[1])
 
+    def _cover(self, tag: str, names: dict[str, str | None]) -> int:
+        """The innermost cover over an element that starts here."""
+        if tag in HEADINGS and self._heads_article():
+            return self.open[-2].cover
+        cover = self.open[-1].cover
+        if cover == SHUT or tag in HIDDEN or "hidden" in names:
+            return SHUT
+        marks = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
+        marks = LAYOUT.sub("", marks) if marks.strip() else ""
+        if tag in ("article", "main"):
+            self._uncover(cover, tag == "main", marks)
+        elif tag == "form" or marks and tag not in ("html", "body") and FURNITURE.search(marks):
+            self.covers.append(Cover(cover, not FOREIGN.search(marks)))
+            return len(self.covers) - 1
+        return cover
+
+    def _uncover(self, cover: int, is_main: bool, marks: str) -> None:
+        """An article that stands in no other can be the page's own, whatever
+        the elements around it are called; a main element always is."""
+        if cover == OPEN or FOREIGN.search(marks) or any(e.tag in ("article", "main") for e in self.open):
+            return
+        while cover != OPEN:
+            self.covers[cover].may_wrap = True
+            self.covers[cover].lifted |= is_main
+            cover = self.covers[cover].around
+
     def _heads_article(self) -> bool:
         """Whether the next heading stands in the header of an article."""
-        return (self.open[-1].tag == "header" and not self.open[-2].hidden
+        return (self.open[-1].tag == "header" and self.open[-2].cover != SHUT
                 and any(e.tag in ("article", "main") for e in self.open))
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,7 +164,7 @@ class LineReader(HTMLParser):
                 del self.open[depth:]
                 break
         self.lines[-1].tags += 1
-        if tag in BLOCKS or self.open[-1].hidden != self.lines[-1].hidden:
+        if tag in BLOCKS or self.open[-1].cover != self.lines[-1].cover:
             self._start_line()
 
     def handle_data(self, data: str) -> None:
@@ -163,7 +206,8 @@ def main_text(html: str | None) -> str:
     lines = [(line, text) for line in reader.lines if (text := line.text)]
     if not lines:
         return ""
-    sizes = np.array([0 if line.hidden else len(text) for line, text in lines], dtype=float)
+    hidden = hidden_covers(reader.covers, lines)
+    sizes = np.array([0 if hidden[line.cover] else len(text) for line, text in lines], dtype=float)
     ratios = smoothed(sizes / np.array([max(1, line.tags) for line, _ in lines]))
     content = (ratios >= threshold(ratios)) & (sizes > 0)
     if not content.any():
@@ -175,6 +219,30 @@ def main_text(html: str | None) -> str:
     return "\n".join(text for (_, text), keep in zip(lines, kept & (sizes > 0)) if keep)
 
 
+def hidden_covers(covers: list[Cover], lines: list[tuple[Line, str]]) -> list[bool]:
+    """Whether each cover hides its text.  The one over the most text is taken
+    for a wrapper and lifted as long as that is more than all text in the open;
+    text in links does not count."""
+    own = [0] * len(covers)
+    for line, text in lines:
+        own[line.cover] += max(0, len(text) - line.linked)
+    total = own.copy()
+    for number in range(len(covers) - 1, SHUT, -1):
+        if covers[number].may_wrap and covers[number].around != OPEN:
+            total[covers[number].around] += total[number]
+
+    # What is lifted stands in lifted elements only.
+    shown = sum(size for cover, size in zip(covers, own) if cover.lifted)
+    for number in sorted(range(SHUT + 1, len(covers)), key=lambda n: -total[n]):
+        cover = covers[number]
+        if total[number] <= shown:
+            break
+        if cover.may_wrap and not cover.lifted and covers[cover.around].lifted:
+            cover.lifted = True
+            shown += own[number]
+    return [not cover.lifted for cover in covers]
+
+
 def content_region(sections: list[tuple[str, int]], places: list[int], weights: np.ndarray) -> tuple[list[bool], bool]:
     """Which sections belong to the innermost one with most of the content,
     and whether that is an article or main element.  Such an element is

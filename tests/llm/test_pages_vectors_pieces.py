@@ -36,6 +36,19 @@ def test_text_spread_over_divs_is_kept_whole(parts):
     assert main_text(page).split() == re.sub("<[^>]*>", " ", " ".join(parts)).split()
 
 
+WRAPPERS = ['<div class="layout has-sidebar">', '<div class="content no-sidebar">', '<form id="page">',
+            '<div class="widget">', '<form><div class="page header">']
+
+
+@pytest.mark.parametrize("wrapper, element", [
+    *((wrapper, element) for wrapper in WRAPPERS for element in ("article", "main", "div")),
+    ('<div id="newsletter">', "article"), ('<div id="newsletter">', "main")])
+def test_wrappers_do_not_hide_the_text(wrapper, element):
+    around = '<div class="sidebar">About this paper.</div><div class="comments">' + LONG * 3 + "</div>"
+    page = f"<body>{wrapper}<{element}><p>{LONG}</p><form>Your name</form></{element}>{around}</div></form></body>"
+    assert main_text(page) == LONG.strip()
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain", "plain"), ("<p>cut &am", "cut &am"), ("<nav>menu</nav>", ""), ("</p></div>x<", "x<"),
     ("<div>" * 5000 + "deep", "deep"), ("<p>a</p>\n<p> \xa0 </p><p>b c</p>", "a\nb c")])
