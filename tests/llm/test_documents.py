@@ -139,6 +139,32 @@ def test_license_notices_are_found_once(spark):
         (1, "Apache-2.0"), (2, "MIT"), (3, "GPL-3.0")]
 
 
+def test_each_notice_counts_for_its_own_license(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later "
+           "version.")
+    gpl2, gpl3 = (gnu.format("program", "General Public", v) for v in "23")
+    cases = [
+        (gpl2, "GPL-2.0"), (gpl3, "GPL-3.0"), (gnu.format("library", "Lesser General Public", "2.1"), "LGPL-2.1"),
+        (gnu.format("program", "Lesser General Public", 3), "LGPL-3.0"), (gpl3 + " " + gpl2, "GPL-2.0 GPL-3.0"),
+        (gnu.format("program", "Affero General Public", 3), "AGPL-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.", "MPL-2.0"),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+         "granted, provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+         "CC-BY-SA-4.0"),
+        ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        ("# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR BSD-3-Clause\n", "BSD GPL-2.0")]
+    noise = words(6, 41)
+    docs = spark.createDataFrame([(i, f"{noise}\n{t} {noise}") for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {}
+    for row in licenses.find_notices(docs).collect():
+        found.setdefault(row.doc_id, []).append(row.license)
+        assert abs(row.first_word - 41) < 90
+    assert [" ".join(sorted(found.get(i, []))) for i in range(len(cases))] == [want for _, want in cases]
+
+
 def test_quality_on_held_out_labels(spark, sf01_texts):
     docs, labels = sf01_texts
     scored = quality.score_documents(docs, labels).join(labels, "doc_id").filter(quality.held_out(F.col("doc_id")))
