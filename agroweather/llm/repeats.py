@@ -213,7 +213,13 @@ def repeated_positions(documents: DataFrame, id_column: str = "doc_id", text_col
         _by_document(windows, "windows"), ["id", "version"], "full")
 
 
-def _without_repeats(text: Column, anchors: Column, windows: Column) -> Column:
+def _whole_characters(data: bytes, covered: np.ndarray) -> np.ndarray:
+    """Covers every byte of the UTF-8 characters that are covered in part."""
+    starts = np.nonzero((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80)[0]
+    return np.repeat(np.logical_or.reduceat(covered, starts), np.diff(starts, append=len(data)))
+
+
+def _without_repeats(text: Column, anchors: Column, windows: Column, whole_characters: bool) -> Column:
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, anchor_lists: pd.Series, window_lists: pd.Series) -> pd.DataFrame:
         rows = []
@@ -226,6 +232,8 @@ def _without_repeats(text: Column, anchors: Column, windows: Column) -> Column:
                     np.add.at(steps, np.maximum(places - before, 0), 1)
                     np.add.at(steps, np.minimum(places + WINDOW, len(data)), -1)
             covered = np.cumsum(steps[:-1]) > 0
+            if whole_characters and covered.any():
+                covered = _whole_characters(data, covered)
             spans = int(np.count_nonzero(np.diff(covered, prepend=False) & covered))
             kept = np.frombuffer(data, dtype=np.uint8)[~covered].tobytes() if spans else data
             rows.append((kept, len(data), len(data) - len(kept), spans))
@@ -235,27 +243,28 @@ def _without_repeats(text: Column, anchors: Column, windows: Column) -> Column:
 
 
 def cut_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                into: str = "cut") -> DataFrame:
+                into: str = "cut", whole_characters: bool = False) -> DataFrame:
     """The documents with a column ``into``: a struct of the ``kept`` bytes,
     ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).
 
     Earlier means a smaller id (NULL ids last), then the smaller text hash,
     then the smaller position in one text.  Rows that are equal in id and text
     count as one document and get the same result.  NULL texts are empty, and
-    texts under 100 bytes are kept whole.  Matches never cross documents."""
+    texts under 100 bytes are kept whole.  Matches never cross documents.  With
+    ``whole_characters``, characters cut in half are removed too."""
     found = repeated_positions(documents, id_column, text_column)
     keyed, row_id, version = _keyed(documents, id_column, text_column)
     anchors, windows = (free_name(keyed.columns, n) for n in ("repeat_anchors", "repeat_windows"))
     found = found.toDF(row_id, version, anchors, windows)
     return keyed.join(found, [row_id, version], "left").withColumn(
-        into, _without_repeats(F.col(text_column), F.col(anchors), F.col(windows))).drop(row_id, version, anchors, windows)
+        into, _without_repeats(F.col(text_column), F.col(anchors), F.col(windows), whole_characters)).drop(
+            row_id, version, anchors, windows)
 
 
 def drop_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with their text cut as in ``cut_repeats``; a character
     cut in half goes as a whole.  Texts without repeats stay as they are."""
     into = free_name(documents.columns, "cut")
-    halves = F.lit("\ufffd")
-    kept = F.replace(F.make_valid_utf8(F.col(into)["kept"].cast("string")), halves, F.lit(""))
-    changed = F.when(F.col(into)["n_removed"] > 0, kept).otherwise(F.col(text_column))
-    return cut_repeats(documents, id_column, text_column, into).withColumn(text_column, changed).select(documents.columns)
+    changed = F.when(F.col(into)["n_removed"] > 0, F.col(into)["kept"].cast("string")).otherwise(F.col(text_column))
+    cut = cut_repeats(documents, id_column, text_column, into, whole_characters=True)
+    return cut.withColumn(text_column, changed).select(documents.columns)

@@ -99,6 +99,14 @@ def test_repeats_match_brute_force(docs):
     assert rest.columns == docs.columns and rest.count() == docs.count()
 
 
+def test_only_characters_cut_in_half_are_trimmed(spark):
+    # The broken characters are made up.  "é" and "è" share their first byte, "é" and "ĩ" their second.
+    shared = words(2, 40)
+    texts = ["é" + shared + "é", "a \ufffd b ĩ" + shared + "è \ufffd c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in repeats.drop_repeats(docs).orderBy("doc_id").collect()] == [texts[0], "a \ufffd b  \ufffd c"]
+
+
 def test_shards_fit_and_hold_every_document(docs):
     rows = extendible_shards.with_shards(docs, byte_limit=6000, into="place").select("doc_id", "text", "place.*").collect()
     assert len(rows) == docs.count()
