@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroweather.llm import (extendible_shards, licenses, mixing, page_text, pieces, quality, repeats,
-                             segment_search, simhash)
+from agroweather.llm import (centroids, divergence, extendible_shards, licenses, mixing, packing, page_text, pieces,
+                             quality, repeats, segment_search, simhash)
 from agroweather.llm.columns import count_words
 from agroweather.sources.landed import read_table
 
@@ -88,3 +89,26 @@ def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = docs.select("doc_id", pieces.encode_checked(F.col("text"), piece_model()).alias("coded"))
     return coded.select("doc_id", F.size("coded.pieces").cast("long").alias("n_pieces"),
                         F.xxhash64("coded.pieces").alias("pieces_hash"), "coded.round_trip")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    placed = packing.packed_documents(read_table(spark, data_dir, "documents"), path)
+    return placed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                          "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source's use of words departs from the other sources of
+    its language, and the words that set it apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, with the clusters' spread and centroids."""
+    members, found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    hashes = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.tolist()]
+    return centroids.with_inertia(members).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        centroids.by_cluster(F.col("cluster"), hashes).alias("centroid_sha256"))
