@@ -37,13 +37,19 @@ def field_days(readings: DataFrame, keys=("station_id",)) -> DataFrame:
         sum_or_zero(within("rain_mm", RAIN_RANGE_MM)).alias("rain_mm"))
 
 
+def hourly_temperatures(readings: DataFrame, keys=("station_id",)) -> DataFrame:
+    """Mean plausible temperature per ``keys``, day and clock hour that has a
+    reading (NULL if none is plausible)."""
+    return readings.groupBy(*keys, day_of("ts").alias("day"), F.hour("ts").alias("hour")).agg(
+        F.avg(within("temp_c", TEMPERATURE_RANGE_C)).alias("temp_c"))
+
+
 def capped_degree_hours_weekly(readings: DataFrame, keys=("station_id",), lower_c: float = 10.0,
                                upper_c: float = 30.0) -> DataFrame:
     """Growing degree-hours above ``lower_c`` per week.  Each clock hour counts
     once, by its mean temperature clipped to the two thresholds."""
     keys = list(keys)
-    hourly = readings.groupBy(*keys, day_of("ts").alias("day"), F.hour("ts").alias("hour")).agg(
-        F.avg(within("temp_c", TEMPERATURE_RANGE_C)).alias("temp_c"))
+    hourly = hourly_temperatures(readings, keys)
     # greatest and least skip NULL, so an hour without temperature needs the check.
     clipped = F.when(F.col("temp_c").isNotNull(), F.least(F.greatest("temp_c", F.lit(lower_c)), F.lit(upper_c)))
     return hourly.groupBy(*keys, week_start("day").alias("week_start")).agg(

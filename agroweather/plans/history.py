@@ -5,6 +5,7 @@ current readings."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agroweather.operators import history
 from agroweather.operators.readings import clean_readings_first_load
@@ -65,3 +66,28 @@ def current_readings_upsert(spark: SparkSession, data_dir: str, cutoffs=DEFAULT_
     for cutoff in cutoffs:
         out = upsert_current_readings(spark, data_dir, state_dir, cutoff)
     return out
+
+
+# Twice a year until everything is loaded: the merges after which the stored
+# readings are compacted.
+HALF_YEARLY = (*[f"{year}-{month}-01 00:00:00" for year in range(2019, 2025) for month in ("01", "07")],
+               "2100-01-01 00:00:00")
+
+
+def stored_readings_compaction(spark: SparkSession, data_dir: str, cutoffs=HALF_YEARLY) -> DataFrame:
+    """Merges the loads run by run into the table of current readings,
+    compacts it and describes each month of it, with the number of files its
+    readers had to open before and have to open now."""
+    state_dir = new_run_dir(spark, "compacted_readings")
+    for cutoff in cutoffs:
+        upsert_current_readings(spark, data_dir, state_dir, cutoff)
+    before = sinks.write_table(jobs.files_by_month(spark, state_dir), f"{state_dir}/files_before")
+    jobs.compact(spark, state_dir, "current")
+    months = jobs.stored(spark, state_dir, "current").groupBy(
+        (F.year("ts") * 100 + F.month("ts")).alias("month")).agg(
+        F.count("*").alias("readings"), F.count_distinct("station_id").alias("stations"),
+        F.max("loaded_at").alias("last_loaded_at"), F.sum("temp_c").alias("temp_sum_c"))
+    files = spark.read.parquet(before).withColumnRenamed("files", "files_before").join(
+        jobs.files_by_month(spark, state_dir).withColumnRenamed("files", "files_after"), "month")
+    first_day = F.make_date(F.floor(F.col("month") / 100), F.col("month") % 100, F.lit(1))
+    return months.join(files, "month").withColumn("month", first_day)

@@ -1,0 +1,8 @@
+-- What the stored table holds; the numbers of files are left to the job.
+, latest AS (
+  SELECT * FROM readings
+  QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY loaded_at DESC, source_file DESC, row_no DESC) = 1
+)
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS readings, count(DISTINCT station_id) AS stations,
+       max(loaded_at) AS last_loaded_at, sum(temp_c) AS temp_sum_c
+FROM latest GROUP BY ALL

@@ -11,9 +11,10 @@ added to the log of its table under the number of the run:
   later weeks;
 * current readings: the latest copy of each (station, ts) in the batch.
 
-Nothing stored is ever rewritten, so a batch costs what it touches, and a run
+A batch never rewrites what is stored, so it costs what it touches, and a run
 that stops anywhere leaves all earlier results in place.  Repeating it adds a
-newer version of the same results.
+newer version of the same results.  After many batches, :func:`compact` rewrites
+a table into few files without its outdated rows.
 
 The batch comes either from a Structured Streaming file source (each micro
 batch through ``foreachBatch``, with the stream checkpoint recording which
@@ -55,23 +56,26 @@ def typed_batch(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFr
         "day": day, "month": F.year(day) * 100 + F.month(day)})
 
 
-def _log(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """A stored log; an empty table with the same columns before any row."""
+def _shape(spark: SparkSession, name: str) -> DataFrame:
+    """An empty table with the columns of a stored one."""
     readings = typed_batch(spark.createDataFrame([], READINGS_RAW_SCHEMA))
     if name == "readings":
-        shape = readings
-    elif name == "current":
-        shape = readings.select(*CURRENT_COLUMNS)
-    else:
-        shape = daily_aggregates(readings, KEYS)
-        shape = weekly_summary_of_days(shape, KEYS) if name == "weekly" else shape
-    return store.read_log(spark, _path(state_dir, name), shape)
+        return readings
+    if name == "current":
+        return readings.select(*CURRENT_COLUMNS, "month")
+    days = daily_aggregates(readings, KEYS)
+    return weekly_summary_of_days(days, KEYS) if name == "weekly" else days
+
+
+def stored_log(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """The rows of a stored table, outdated ones among them."""
+    return store.read_log(spark, _path(state_dir, name), _shape(spark, name))
 
 
 def _add_readings(spark: SparkSession, state_dir: str, raw: DataFrame, config: ReportConfig, run: int) -> DataFrame:
     """Add the batch's readings to their log and return them."""
     store.append(typed_batch(raw, config), _path(state_dir, "readings"), run, "month")
-    return _log(spark, state_dir, "readings").filter(F.col(RUN) == run)
+    return stored_log(spark, state_dir, "readings").filter(F.col(RUN) == run)
 
 
 def update_daily_totals(spark: SparkSession, state_dir: str, raw_batch: DataFrame,
@@ -80,7 +84,7 @@ def update_daily_totals(spark: SparkSession, state_dir: str, raw_batch: DataFram
     run = run or store.new_run()
     batch = _add_readings(spark, state_dir, raw_batch, config, run)
     months = [r[0] for r in batch.select("month").distinct().collect()]
-    readings = _log(spark, state_dir, "readings").filter(F.col("month").isin(months))
+    readings = stored_log(spark, state_dir, "readings").filter(F.col("month").isin(months))
     readings = readings.join(batch.select("station_id", "day").distinct(), ["station_id", "day"], "left_semi")
     days = daily_aggregates(readings.dropDuplicates(["source_file", "row_no"]), KEYS, config)
     store.append(days, _path(state_dir, "daily"), run)
@@ -92,7 +96,7 @@ def update_weekly_summary(spark: SparkSession, state_dir: str, raw_batch: DataFr
     touches from their stored days."""
     run = store.new_run()
     update_daily_totals(spark, state_dir, raw_batch, config, run)
-    days = _log(spark, state_dir, "daily")
+    days = stored_log(spark, state_dir, "daily")
     touched = days.filter(F.col(RUN) == run).select("station_id").distinct()
     days = store.newest(days.join(touched, "station_id", "left_semi"), ["station_id", "day"])
     store.append(weekly_summary_of_days(days, KEYS, config), _path(state_dir, "weekly"), run)
@@ -110,8 +114,8 @@ def _latest_reading(df: DataFrame, keys) -> DataFrame:
 def upsert_current_readings(spark: SparkSession, state_dir: str, raw_batch: DataFrame) -> None:
     """Add the batch's latest copy of each (station, ts) to the table of
     current readings; reading it picks the latest over all batches."""
-    batch = _latest_reading(typed_batch(raw_batch).select(*CURRENT_COLUMNS), ["station_id", "ts"])
-    store.append(batch.select(*CURRENT_COLUMNS), _path(state_dir, "current"), store.new_run())
+    batch = _latest_reading(typed_batch(raw_batch).select(*CURRENT_COLUMNS, "month"), ["station_id", "ts"])
+    store.append(batch.select(*CURRENT_COLUMNS, "month"), _path(state_dir, "current"), store.new_run(), "month")
 
 
 def run_by_load_time(spark: SparkSession, raw: DataFrame, state_dir: str, cutoff, update) -> None:
@@ -146,7 +150,27 @@ def stream_landing(spark: SparkSession, landing_dir: str, state_dir: str, update
 
 def stored(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     """The stored ``daily``, ``weekly`` or ``current`` table as it stands."""
-    log = _log(spark, state_dir, name)
+    log = stored_log(spark, state_dir, name)
     if name == "current":
         return _latest_reading(log.drop(RUN), ["station_id", "ts"]).select(*CURRENT_COLUMNS)
     return store.newest(log, ["station_id", "day"] if name == "daily" else KEYS)
+
+
+def compact(spark: SparkSession, state_dir: str, name: str) -> None:
+    """Rewrite the stored ``readings``, ``daily``, ``weekly`` or ``current``
+    table into few files that hold each result once.  Its rows stay the same,
+    readers change over in one step, and later batches go on as before."""
+    valid = {
+        "readings": lambda log: log.dropDuplicates(["source_file", "row_no"]),
+        "current": lambda log: _latest_reading(log, ["station_id", "ts"]),
+        "daily": lambda log: store.newest_runs(log, ["station_id", "day"]),
+        "weekly": lambda log: store.newest_runs(log, KEYS),
+    }[name]
+    by_month = ("month",) if name in ("readings", "current") else ()
+    store.compact(spark, _path(state_dir, name), _shape(spark, name), valid, *by_month)
+
+
+def files_by_month(spark: SparkSession, state_dir: str, name: str = "current") -> DataFrame:
+    """(month, files): how many data files hold rows of each month."""
+    return stored_log(spark, state_dir, name).groupBy("month").agg(
+        F.count_distinct("_metadata.file_path").alias("files"))
