@@ -15,6 +15,7 @@ the headline to the last content line is kept as well, without lines of links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -38,9 +39,14 @@ SELF_CLOSING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in a class, id or role that mark an element as page furniture.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menu|breadcrumbs?|pagination|pager|sidebar|side|widget|related|recommend\w*|share|sharing|social|comments?|"
-    r"disqus|replies|footer|foot|masthead|header|complementary|contentinfo|search|login|hidden)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|popup|modal|newsletter|subscribe|"
+    r"nav\w*|menu|breadcrumbs?|pagination|pager|sidebar|widget|related|recommend\w*|sharing|social|comments?|"
+    r"disqus|replies|footer|masthead|header|complementary|contentinfo|hidden)(?:$|[\s_-])"
+    # Everyday words, which only count alone or before the name of a part.
+    r"|(?:^|[\s_-])(?:notice|side|share|foot|search|login)(?:[_-](?:bar|box|buttons?|links?|form|panel|column|col|block|"
+    r"icons?|tools|area|wrapper|container))?(?:$|\s)", re.I)
+# An element that holds the headline of what it stands in.
+HEADER = re.compile(r"(?:^|[\s_-])header(?:$|\s)", re.I)
 # Marks of texts that are not the article's, however long they are.
 FOREIGN = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|newsletter|subscribe|related|"
@@ -73,6 +79,8 @@ class Element:
     section: int
     cover: int
     link: bool = False
+    # The cover over headings in it: a header does not hide the headline.
+    headline: int = 0
 
 
 @dataclass
@@ -98,6 +106,7 @@ class LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = [Element("", 0, OPEN)]
+        self.depth: Counter[str] = Counter()
         self.covers = [Cover(OPEN, False, True), Cover(OPEN, False)]
         # Tag and enclosing section of each section, outer ones first.
         self.sections: list[tuple[str, int]] = [("", 0)]
@@ -109,14 +118,17 @@ class LineReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in SELF_CLOSING.get(self.open[-1].tag, ()):
-            self.open.pop()
-        cover = self._cover(tag, dict(attrs))
+            self.depth[self.open.pop().tag] -= 1
+        names = dict(attrs)
+        cover = self._cover(tag, names)
         if tag not in VOID:
             section = self.open[-1].section
             if tag in SECTIONS:
                 self.sections.append((tag, section))
                 section = len(self.sections) - 1
-            self.open.append(Element(tag, section, cover, tag == "a" or self.open[-1].link and tag not in BLOCKS))
+            headline = self.open[-1].headline if cover == self.open[-1].cover or _is_header(tag, names) else cover
+            self.open.append(Element(tag, section, cover, tag == "a" or self.open[-1].link and tag not in BLOCKS, headline))
+            self.depth[tag] += 1
         if tag in BLOCKS:
             self._start_line()
         elif tag == "br":
@@ -129,8 +141,8 @@ class LineReader(HTMLParser):
 
     def _cover(self, tag: str, names: dict[str, str | None]) -> int:
         """The innermost cover over an element that starts here."""
-        if tag in HEADINGS and self._heads_article():
-            return self.open[-2].cover
+        if tag in HEADINGS and self._in_article():
+            return self.open[-1].headline
         cover = self.open[-1].cover
         if cover == SHUT or tag in HIDDEN or "hidden" in names:
             return SHUT
@@ -146,22 +158,27 @@ class LineReader(HTMLParser):
     def _uncover(self, cover: int, is_main: bool, marks: str) -> None:
         """An article that stands in no other can be the page's own, whatever
         the elements around it are called; a main element always is."""
-        if cover == OPEN or FOREIGN.search(marks) or any(e.tag in ("article", "main") for e in self.open):
+        if cover == OPEN or FOREIGN.search(marks) or self._in_article():
             return
         while cover != OPEN:
             self.covers[cover].may_wrap = True
             self.covers[cover].lifted |= is_main
             cover = self.covers[cover].around
 
-    def _heads_article(self) -> bool:
-        """Whether the next heading stands in the header of an article."""
-        return (self.open[-1].tag == "header" and self.open[-2].cover != SHUT
-                and any(e.tag in ("article", "main") for e in self.open))
+    def _in_article(self) -> bool:
+        return self.depth["article"] > 0 or self.depth["main"] > 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Marked sections, such as conditions for old browsers, are comments
+        that end at the next ``>``."""
+        end = self.rawdata.find(">", i)
+        return end + 1 or -1
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
+        while self.depth[tag] > 0:
+            ended = self.open.pop().tag
+            self.depth[ended] -= 1
+            if ended == tag:
                 break
         self.lines[-1].tags += 1
         if tag in BLOCKS or self.open[-1].cover != self.lines[-1].cover:
@@ -173,6 +190,10 @@ class LineReader(HTMLParser):
             self.lines[-1].linked += len(data.strip())
 
 
+def _is_header(tag: str, names: dict[str, str | None]) -> bool:
+    return tag == "header" or bool(HEADER.search(names.get("class") or ""))
+
+
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Gaussian mean of each value and its neighbours."""
     reach = int(3 * sigma)
@@ -212,7 +233,7 @@ def main_text(html: str | None) -> str:
     content = (ratios >= threshold(ratios)) & (sizes > 0)
     if not content.any():
         content = sizes > 0
-    region, is_article = content_region(reader.sections, [line.section for line, _ in lines], sizes * content)
+    region, is_article = content_region(reader.sections, [line.section for line, _ in lines], sizes, content)
     kept = np.array([region[line.section] for line, _ in lines])
     if not is_article:
         kept |= content_span(lines, sizes, content)
@@ -243,19 +264,25 @@ def hidden_covers(covers: list[Cover], lines: list[tuple[Line, str]]) -> list[bo
     return [not cover.lifted for cover in covers]
 
 
-def content_region(sections: list[tuple[str, int]], places: list[int], weights: np.ndarray) -> tuple[list[bool], bool]:
+def content_region(sections: list[tuple[str, int]], places: list[int], sizes: np.ndarray,
+                   content: np.ndarray) -> tuple[list[bool], bool]:
     """Which sections belong to the innermost one with most of the content,
     and whether that is an article or main element.  Such an element is
     preferred to those inside it, so that its own sections stay together."""
-    total = np.bincount(places, weights, len(sections))
+    total, whole = (np.bincount(places, weights, len(sections)) for weights in (sizes * content, sizes))
     for number in range(len(sections) - 1, 0, -1):
         total[sections[number][1]] += total[number]
-    enough = [n for n, weight in enumerate(total) if weight > 0.5 * weights.sum()] or [0]
+        whole[sections[number][1]] += whole[number]
+    enough = [n for n, weight in enumerate(total) if weight > 0.5 * total[0]] or [0]
     articles = [n for n in enough if sections[n][0] in ("article", "main")]
-    region = max(articles or enough)
-    inside = [region == 0]
-    for number, (_, around) in enumerate(sections[1:], 1):
-        inside.append(number == region or inside[around])
+    for region in sorted(articles or enough, reverse=True):
+        inside = [region == 0]
+        for number, (_, around) in enumerate(sections[1:], 1):
+            inside.append(number == region or inside[around])
+        # Another article half as long belongs to the page's text as well.
+        if not any(tag == "article" and not inside[n] and n not in enough and whole[n] > whole[region] / 2
+                   for n, (tag, _) in enumerate(sections)):
+            break
     return inside, bool(articles)
 
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -56,6 +57,36 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("mark", ["<![foo[bar]]>", "<![ if x]>", "<![if !IE]>", "<![endif]-->", "<![CDATA[x]]>", "<![", "<!x y"])
+def test_marked_sections_are_comments(mark):
+    assert main_text(f"<article><p>{LONG}</p></article>{mark}") == LONG.strip()
+    assert LONG.strip() in main_text(f"<article>{mark}<p></p><p>{LONG}</p></article>") or ">" not in mark
+
+
+def test_many_unmatched_tags_take_linear_time():
+    began = time.process_time()
+    assert main_text("<b>" * 20_000 + "</i>" * 20_000 + "text") == "text"
+    assert time.process_time() - began < 5
+
+
+@pytest.mark.parametrize("header", ['<div class="article-header"><h1>Bridge</h1><span>By someone</span></div>',
+                                    '<div class="post-header"><div><h1>Bridge</h1></div></div>',
+                                    '<header><div><h1>Bridge</h1></div></header>', "<h1>Bridge</h1>"])
+def test_headline_in_any_wrapper(header):
+    assert main_text(f"<article>{header}<p>{LONG}</p></article>") == "Bridge\n" + LONG.strip()
+
+
+def test_articles_of_similar_length_are_all_kept():
+    one, two = LONG.strip(), LONG.strip().replace("bridge", "old bridge")
+    for a, b in ((one, two), (two, one)):
+        assert main_text(f"<main><article><p>{a}</p></article><article><p>{b}</p></article></main>") == f"{a}\n{b}"
+
+
+@pytest.mark.parametrize("name", ["share-price", "search-results", "side-effects"])
+def test_everyday_words_in_class_names_hide_nothing(name):
+    assert main_text(f'<article><p>{LONG}</p><p class="{name}">{LONG}</p></article>') == "\n".join([LONG.strip()] * 2)
+
+
 def test_page_column_keeps_other_columns(spark):
     rows = spark.createDataFrame([(1, None), (2, "<p>x")], "page_id long, html string")
     assert [tuple(r) for r in rows.select("page_id", main_text_column(F.col("html"))).orderBy("page_id").collect()] == [
