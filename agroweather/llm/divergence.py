@@ -5,15 +5,15 @@ a whole number p (see :func:`share`), and the departure of p from another
 share q is floor((p - q)^2 / q).
 
 Nearly all terms of a vocabulary are rare, so few pairs of counts occur, each
-for very many terms.  Terms are therefore grouped into cells by their count in
-the source and in what it is compared with.  The departure is worked out once
-per cell, cells are ranked by how many terms they hold, and only the cells
-that reach the report are turned back into terms.
+for very many terms.  To find the terms that set a source apart, they are
+grouped into cells by their counts in the source and in the language.  The
+departure is worked out once per cell, cells are ranked by how many terms they
+hold, and only the cells that reach the report are turned back into terms.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,7 +31,7 @@ TOP_TERMS = 200
 # a space for everything else.
 TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 # Different terms that a task counts before it passes them on.
-HELD = 200_000
+HELD = 500_000
 
 
 def term_counts(documents: DataFrame, text_column: str = "text", lang_column: str = "lang",
@@ -46,27 +46,28 @@ def term_counts(documents: DataFrame, text_column: str = "text", lang_column: st
     ship_package(documents.sparkSession, agroweather)
     shape = "lang string, source string, term binary, count long, documents long"
 
-    def passed_on(counts: dict, held: dict) -> pa.RecordBatch:
-        keys = list(held)
-        columns = [*zip(*keys), [counts[k] for k in keys], list(held.values())]
-        kinds = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                          names=["lang", "source", "term", "count", "documents"])
+    def passed_on(counts: dict, held: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in counts.items():
+            columns = [[lang] * len(terms), [source] * len(terms), list(terms), list(terms.values()),
+                       [held[lang, source][t] for t in terms]]
+            kinds = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             names=["lang", "source", "term", "count", "documents"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, held = Counter(), Counter()
+        counts, held, size = defaultdict(Counter), defaultdict(Counter), 0
         for batch in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-                terms = Counter(text.translate(TERM_BYTES).split())
-                terms[b""] = 0
-                for term, n in terms.items():
-                    counts[lang, source, term] += n
-                    held[lang, source, term] += 1
-                if len(held) > HELD:
-                    yield passed_on(counts, held)
-                    counts, held = Counter(), Counter()
-        if held:
-            yield passed_on(counts, held)
+                terms, group = text.translate(TERM_BYTES).split(), counts[lang, source]
+                before = len(group)
+                group[b""] += 0
+                group.update(terms)
+                held[lang, source].update({b"", *terms})
+                size += len(group) - before
+                if size > HELD:
+                    yield from passed_on(counts, held)
+                    counts, held, size = defaultdict(Counter), defaultdict(Counter), 0
+        yield from passed_on(counts, held)
 
     filled = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang_column, source_column, text_column)]
     rows = documents.select(filled[0].alias("lang"), filled[1].alias("source"), filled[2].cast("binary").alias("text"))
@@ -133,34 +134,33 @@ def source_distances(kept: DataFrame, totals: DataFrame) -> DataFrame:
     """(lang, source, item, value, rank): for each source every other source of
     its language, by the departures from it added up over all kept terms.
 
-    Only terms that both sources use are paired.  The others follow from each
-    source's own cells: a shared term is first counted as if each source used
-    it alone, and its own cell corrects that.  So a term makes at most one row
-    for each pair of sources in the result."""
-    one = kept.select("lang", "term", F.col("source"), F.col("count").alias("own"))
-    two = kept.select("lang", "term", F.col("source").alias("item"), F.col("count").alias("other"))
-    shared = one.join(two, ["lang", "term"]).filter("source <> item").groupBy(
-        "lang", "source", "item", "own", "other").agg(F.count("*").alias("n"))
+    Only terms that both sources use are paired, and added up at once: a term
+    makes at most one row for each pair of sources in the result.  All other
+    terms follow from each source's own cells.  They are counted as if a term
+    that one source uses were unknown to the other, and each shared term
+    brings the difference to its true departure."""
     zero = F.lit(0).cast("long")
-    cell = lambda own, other, n: F.struct(own.alias("own"), other.alias("other"), n.alias("n"))
-    own, other, n = F.col("own"), F.col("other"), F.col("n")
-    shared = shared.select("lang", "source", "item", F.inline(F.array(
-        cell(own, other, n), cell(own, zero, -n), cell(zero, other, -n), cell(zero, zero, n))))
-    pairs = totals.select("lang", "source", "terms").join(
-        totals.select("lang", F.col("source").alias("item")), "lang").filter("source <> item")
-    cells = kept.groupBy("lang", "source", "count").agg(F.count("*").alias("n"))
-    by_source = pairs.join(cells, ["lang", "source"]).select("lang", "source", "item", F.inline(F.array(
-        cell(F.col("count"), zero, n), cell(zero, zero, -n))))
-    by_item = pairs.join(cells.withColumnRenamed("source", "item"), ["lang", "item"]).select(
-        "lang", "source", "item", F.inline(F.array(cell(zero, F.col("count"), n), cell(zero, zero, -n))))
-    unused = pairs.select("lang", "source", "item", zero.alias("own"), zero.alias("other"), F.col("terms").alias("n"))
-    cells = shared.unionByName(by_source).unionByName(by_item).unionByName(unused).groupBy(
-        "lang", "source", "item", "own", "other").agg(F.sum("n").alias("n")).filter("n > 0")
-    cells = cells.join(totals.select("lang", "source", "total", "terms"), ["lang", "source"]).join(
-        totals.select("lang", F.col("source").alias("item"), F.col("total").alias("item_total")), ["lang", "item"])
-    value = departure(share("own", "total", "terms"), share("other", "item_total", "terms")) * F.col("n")
-    summed = cells.groupBy("lang", "source", "item").agg(F.sum(value).alias("value"))
-    summed = pairs.select("lang", "source", "item").join(summed, ["lang", "source", "item"], "left").na.fill(0)
+    totals = totals.withColumn("rare", share(zero, "total", "terms"))
+    known = kept.join(totals, ["lang", "source"]).select(
+        "lang", "term", "source", share("count", "total", "terms").alias("p"), "rare")
+    other = known.toDF("lang", "term", "item", "q", "item_rare")
+    p, q, rare, item_rare = (F.col(c) for c in ("p", "q", "rare", "item_rare"))
+    change = departure(p, q) - departure(p, item_rare) - departure(rare, q) + departure(rare, item_rare)
+    pair = ["lang", "source", "item"]
+    shared = known.join(other, ["lang", "term"]).filter("source <> item").groupBy(*pair).agg(F.sum(change).alias("value"))
+
+    pairs = totals.select("lang", "source", "rare", "terms").join(
+        totals.select("lang", F.col("source").alias("item"), F.col("rare").alias("item_rare")), "lang").filter(
+        "source <> item")
+    cells = known.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
+    apart = departure(rare, item_rare)
+    by_source = pairs.join(cells, ["lang", "source"]).groupBy(*pair).agg(
+        F.sum((departure(p, item_rare) - apart) * F.col("n")).alias("value"))
+    by_item = pairs.join(cells.toDF("lang", "item", "q", "n"), ["lang", "item"]).groupBy(*pair).agg(
+        F.sum((departure(rare, q) - apart) * F.col("n")).alias("value"))
+    unused = pairs.select(*pair, F.coalesce(apart * F.col("terms"), zero).alias("value"))
+    summed = shared.unionByName(by_source).unionByName(by_item).unionByName(unused).groupBy(*pair).agg(
+        F.sum("value").alias("value"))
     in_order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return summed.withColumn("rank", F.row_number().over(in_order))
 
