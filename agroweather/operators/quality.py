@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroweather.functions.calendar import day_of, month_start, wall_seconds, week_start
-from agroweather.functions.cleaning import parse_number, parse_reading_time
+from agroweather.functions.cleaning import (decimal_value, finite, number_text, parse_number, parse_reading_time,
+                                            time_value, unicode_trim, unitless)
 from agroweather.operators.readings import MEASURE_RULES, MEASURES, is_reupload
 from agroweather.operators.rolling import by
 
@@ -61,19 +62,19 @@ def bad_cells(raw: DataFrame) -> DataFrame:
     """One row per distinct landed row and cell that is not NULL but cleans to
     NULL: the time text (reason 'time') or a measure (reason 'number').
 
-    Rows without such a cell drop out before retried copies are removed, and
-    only the bad cells' text is shuffled."""
-    checks = [F.struct(F.lit("fecha").alias("column"), F.col("fecha").alias("raw_text"),
-                       parse_reading_time("fecha").isNull().alias("bad"), F.lit("time").alias("reason"))]
-    for col, unit in QUARANTINE_RULES:
-        value = parse_number(F.replace(F.col(col), F.lit(unit), F.lit("")))
-        checks.append(F.struct(F.lit(col).alias("column"), F.col(col).alias("raw_text"),
-                               value.isNull().alias("bad"), F.lit("number").alias("reason")))
-    flagged = F.filter(F.array(*checks), lambda s: s["raw_text"].isNotNull() & s["bad"])
-    rows = raw.filter(~is_reupload("source_file")).select("source_file", "row_no", "station_id", flagged.alias("bad"))
-    rows = rows.filter(F.size("bad") > 0).distinct()
-    return (rows.select("source_file", "row_no", "station_id", F.explode("bad").alias("q"))
-            .select("source_file", "row_no", "station_id", "q.column", "q.raw_text", "q.reason"))
+    Cells are trimmed in a projection of their own, so each is trimmed once,
+    and only the bad ones are shuffled to remove retried copies."""
+    cells = ["fecha", *(column for column, _ in QUARANTINE_RULES)]
+    keys = ["source_file", "row_no", "station_id"]
+    trimmed = raw.filter(~is_reupload("source_file")).select(
+        *keys, *cells, unicode_trim("fecha").alias("_fecha"),
+        *[number_text(unitless(column, unit)).alias(f"_{column}") for column, unit in QUARANTINE_RULES])
+    judged = [F.struct(F.lit(c).alias("column"), F.col(c).alias("raw_text"),
+                       F.lit("time" if c == "fecha" else "number").alias("reason"),
+                       (time_value("_fecha") if c == "fecha" else finite(decimal_value(f"_{c}"))).isNull().alias("bad"))
+              for c in cells]
+    found = trimmed.select(*keys, F.inline(F.array(*judged)))
+    return found.filter("bad AND raw_text IS NOT NULL").drop("bad").distinct()
 
 
 def _hour_bucket(ts: str = "ts"):

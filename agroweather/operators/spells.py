@@ -33,7 +33,7 @@ def wet_readings(readings: DataFrame) -> DataFrame:
 
 def joined_events(parts: DataFrame, pause_hours: float = 6.0) -> DataFrame:
     """Parts of events joined while each begins at most ``pause_hours`` after
-    the one before has ended.  Works on batches and streams."""
+    the one before has ended."""
     # Reading times are whole seconds, so half a second more lets a pause of
     # exactly that length join.
     seconds = wall_seconds("last_ts") - wall_seconds("first_ts") + pause_hours * 3600 + 0.5

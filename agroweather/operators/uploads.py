@@ -78,7 +78,9 @@ def file_load_latency(uploads: DataFrame, raw: DataFrame, backfill_hours: float
     per_file = raw.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_landed"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
     j = uploads.join(per_file, "source_file", "left")
-    delay = (wall_seconds("loaded_at") - wall_seconds("last_ts")) / 3600.0
+    # Reading times are whole seconds, load times need not be.
+    fraction = (F.date_part(F.lit("SECOND"), "loaded_at") - F.second("loaded_at")).cast("double")
+    delay = (wall_seconds("loaded_at") - wall_seconds("last_ts") + fraction) / 3600.0
     return j.select(
         "source_file", "station_id", "loaded_at", "first_ts", "last_ts",
         F.coalesce("rows_landed", F.lit(0)).cast("long").alias("rows_landed"),

@@ -71,6 +71,35 @@ def test_current_readings_start_from_nothing(spark, tmp_path):
     assert jobs.stored(spark, str(tmp_path), "current").count() == 62
 
 
+def files(path):
+    return sorted(p for p in path.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("name, update", [("current", jobs.upsert_current_readings), ("daily", jobs.update_daily_totals)])
+def test_compaction_changes_no_row_and_survives_a_stop(spark, tmp_path, monkeypatch, name, update):
+    parts, state = batches(spark), str(tmp_path)
+    for part in (parts[1], parts[2], parts[1]):
+        update(spark, state, part)
+    before, many = summary(jobs.stored(spark, state, name)), len(files(tmp_path / name))
+
+    # A stop after the rows are written and before readers change over.
+    with monkeypatch.context() as m:
+        m.setattr(spark.__class__, "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            store.compact(spark, f"{state}/{name}", jobs.stored(spark, state, name), lambda log: log)
+    assert summary(jobs.stored(spark, state, name)) == before
+
+    jobs.compact(spark, state, name)
+    few = files(tmp_path / name / "rows")
+    assert summary(jobs.stored(spark, state, name)) == before and len(few) < many
+    jobs.compact(spark, state, name)
+    assert files(tmp_path / name / "rows") == few
+    update(spark, state, landed(spark, [(5, 7, "1,5", 70)]))
+    assert len(summary(jobs.stored(spark, state, name))) == len(before) + 1
+    jobs.compact(spark, state, name)
+    assert len(summary(jobs.stored(spark, state, name))) == len(before) + 1
+
+
 def test_unreached_weeks_never_count_as_changed(spark):
     rows = [(1, m, "0,1", 1 + m % 3) for m in range(0, 30000, 30)] + [(1, 29990, "9", 90)]
     raw = landed(spark, rows).repartition(16)
