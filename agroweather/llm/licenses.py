@@ -34,11 +34,13 @@ ALIKE = 0.3
 SHIFT = 2 * WINDOW
 
 
-def _gnu(license_name: str, version: str, short: str) -> tuple[str, ...]:
-    """The notices of one version of a GNU license."""
+def _gnu(license_name: str, version: str, short: str, published: str) -> tuple[str, ...]:
+    """The notices of one version of a GNU license, and the head of its text
+    with the date it was published and the years of its copyright."""
     terms = f"you can redistribute it and/or modify it under the terms of the {license_name}"
     whole = version.removesuffix(".0")
     return (
+        f"{license_name} Version {whole}, {published} Free Software Foundation, Inc.",
         f"This work is licensed under the {license_name}, version {whole}.",
         f"Licensed under the {license_name} v{version}", f"Released under the {license_name} v{whole}",
         f"Licensed under the {short} version {whole} license", f"Released under the {short}v{whole} license",
@@ -79,12 +81,23 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
-    "GPL-2.0": _gnu("GNU General Public License", "2.0", "GPL"),
-    "GPL-3.0": _gnu("GNU General Public License", "3.0", "GPL"),
-    "LGPL-2.0": _gnu("GNU Library General Public License", "2.0", "LGPL"),
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "LGPL"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3.0", "LGPL"),
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "3.0", "AGPL"),
+    "GPL-1.0": _gnu("GNU General Public License", "1.0", "GPL", "February 1989 Copyright (C) 1989"),
+    "GPL-2.0": _gnu("GNU General Public License", "2.0", "GPL", "June 1991 Copyright (C) 1989, 1991"),
+    "GPL-3.0": _gnu("GNU General Public License", "3.0", "GPL", "29 June 2007 Copyright (C) 2007"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2.0", "LGPL", "June 1991 Copyright (C) 1991"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "LGPL", "February 1999 Copyright (C) 1991, 1999"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3.0", "LGPL", "29 June 2007 Copyright (C) 2007"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3.0", "AGPL", "19 November 2007 Copyright (C) 2007"),
+    **{f"GFDL-{version}": (
+        f"GNU Free Documentation License Version {version}, {published} Free Software Foundation, Inc.",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        f"Documentation License, Version {version}",
+    ) for version, published in (("1.2", "November 2002 Copyright (C) 2000,2001,2002"),
+                                 ("1.3", "3 November 2008 Copyright (C) 2000, 2001, 2002, 2007, 2008"))},
+    "Artistic-1.0": (
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package",
+    ),
     "MPL-1.1": (
         "The contents of this file are subject to the Mozilla Public License Version 1.1",
         "Licensed under the Mozilla Public License, version 1.1",
@@ -118,6 +131,7 @@ TEMPLATES = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "CC0-1.0": (
         "This work is dedicated to the public domain under CC0 1.0",
+        "CC0 1.0 Universal Creative Commons Corporation is not a law firm and does not provide legal services",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
         "this work",
     ),
