@@ -3,10 +3,10 @@ the same tables: same columns, same rows, values equal within float noise."""
 
 import pytest
 
-from agroweather.plans import analysis, checks, field, history, oracles, report
+from agroweather.plans import alerts, analysis, checks, field, history, oracles, report
 from compare import diff
 
-MODULES = (report, checks, analysis, field, history)
+MODULES = (report, checks, analysis, field, history, alerts)
 
 
 def _job(name):

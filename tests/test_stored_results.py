@@ -10,6 +10,7 @@ from agroweather.operators.history import weekly_summary_as_of
 from agroweather.operators.quality import bad_cells, flatline_runs, reading_gaps, station_last_seen
 from agroweather.operators.readings import clean_readings, untimed_rows
 from agroweather.operators.weekly import weekly_climate_summary
+from agroweather.plans import history
 from agroweather.plans.report import build_weekly_report
 from agroweather.operators.report import DISPLAY_LABELS
 from agroweather.sources.landed import READINGS_RAW_SCHEMA
@@ -100,6 +101,17 @@ def test_compaction_changes_no_row_and_survives_a_stop(spark, tmp_path, monkeypa
     assert len(summary(jobs.stored(spark, state, name))) == len(before) + 1
 
 
+def test_compacted_months_equal_the_current_readings(spark, odd_dir):
+    found = history.stored_readings_compaction(spark, odd_dir, ("2021-01-01", "2022-06-01", "2100-01-01"))
+    current = history.current_readings_upsert(spark, odd_dir, ("2100-01-01",))
+    months = current.groupBy(F.trunc(F.to_date("ts"), "month").alias("month")).agg(
+        F.count("*"), F.count_distinct("station_id"), F.max("loaded_at"), F.sum("temp_c"))
+    rounded = lambda rows: sorted((*r[:4], None if r[4] is None else round(r[4], 6)) for r in rows)
+    rows = found.collect()
+    assert rounded(rows) == rounded(months.collect()) and rows
+    assert all(1 <= r.files_after <= r.files_before for r in rows)
+
+
 def test_unreached_weeks_never_count_as_changed(spark):
     rows = [(1, m, "0,1", 1 + m % 3) for m in range(0, 30000, 30)] + [(1, 29990, "9", 90)]
     raw = landed(spark, rows).repartition(16)
