@@ -29,6 +29,14 @@ def temperature_departures(daily: DataFrame, stations: DataFrame, margin_c: floa
         "region_code", "day", "station_id", "temp_mean_c", "regional_median_c", "departure_c", "stations")
 
 
+def usable_places(stations: DataFrame) -> DataFrame:
+    """Coordinates of the stations that have valid ones and stand for a single
+    device."""
+    return stations.filter(
+        F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+        & (F.col("station_code") != DEFAULT_LOGGER)).select("station_id", "latitude", "longitude")
+
+
 def distance_km(lat1, lon1, lat2, lon2) -> Column:
     """Great-circle distance between two places given in degrees."""
     north = F.sin(F.radians(F.col(lat2) - F.col(lat1)) / 2)
@@ -89,9 +97,7 @@ def outage_filled_daily_series(daily: DataFrame, stations: DataFrame, near_km: f
     coordinates and unconfigured loggers neither lend nor borrow.  ``daily`` is
     read several times and should be a stored table.
     """
-    places = stations.filter(
-        F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-        & (F.col("station_code") != DEFAULT_LOGGER)).select("station_id", "latitude", "longitude")
+    places = usable_places(stations)
     daily = daily.select("station_id", "day", *FIGURES)
     near = nearest_reports(missing_days(daily), daily, places, near_km)
     far = nearest_reports(near.filter("lent IS NULL").drop("lent"), daily, places, within_km)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agroweather.operators import field, network, normals, spells
+from agroweather.operators import field, network, normals, outbreaks, spells
 from agroweather.plans.report import KEYS, readings
 from agroweather.session import new_run_dir
 from agroweather.sources import landed, sinks
@@ -58,3 +58,9 @@ def heavy_rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_past_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five past weeks most like each station's latest one."""
     return normals.similar_past_weeks(field.hourly_temperatures(readings(spark, data_dir)))
+
+
+def frost_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frost that spread from station to station and day to day, with its
+    extent, length and lowest temperature."""
+    return outbreaks.frost_outbreaks(field.field_days(readings(spark, data_dir)), landed.stations(spark, data_dir))
