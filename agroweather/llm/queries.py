@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroweather.llm import (centroids, divergence, extendible_shards, licenses, mixing, packing, page_text, pieces,
-                             quality, repeats, segment_search, simhash)
+from agroweather.llm import (centroids, divergence, extendible_shards, lattice, licenses, mixing, packing, page_text,
+                             pieces, quality, repeats, segment_search, simhash)
 from agroweather.llm.columns import count_words
 from agroweather.sources.landed import read_table
 
@@ -91,6 +91,18 @@ def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.xxhash64("coded.pieces").alias("pieces_hash"), "coded.round_trip")
 
 
+def cheapest_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of pieces in the cheapest split of every document by the given
+    vocabulary, the unknown ones among them, and whether they decode to its
+    text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = lattice.encode(docs, read_table(spark, data_dir, "subword_pieces"))
+    ids = F.col("coded.ids")
+    return coded.select("doc_id", F.when(ids.isNotNull(), F.size(ids)).cast("long").alias("tokens"),
+                        F.size(F.filter(ids, lambda i: i == lattice.UNKNOWN)).cast("long").alias("unknown_tokens"),
+                        F.col("coded.decodes").alias("decodes"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of every document lie in training sequences."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
