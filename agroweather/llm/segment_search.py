@@ -1,9 +1,9 @@
 """Exact search for the vectors with the largest inner product.
 
-Each vector is cut into segments, and of each segment only mean and deviation
-are kept.  These bound the distance of two vectors from below, and with their
-lengths the inner product from above; finer segments bound it closer.  Going
-from coarse to fine, candidates whose bound stays under a query's current k-th
+Each vector is cut into segments, and mean and deviation of each segment bound
+the distance of two vectors from below, and with their lengths the inner
+product from above.  Going from coarse to fine, ever more segments are cut into
+single components; candidates whose bound stays under a query's current k-th
 score drop out, and only the survivors are scored in full.
 
 Queries and candidates are dealt into blocks of bounded size, and every pair
@@ -24,9 +24,13 @@ from pyspark.sql.window import Window
 import agroweather
 from agroweather.session import ship_package
 
-QUERY_BLOCK, ROW_BLOCK = 1024, 8192
-SEGMENTS = (4, 16)
-# Candidates scored at first for each query to find a score to beat.
+# Components of a block.  Every row is sent once for each block of queries, so
+# those are as large as a task can well hold.
+QUERY_VALUES, ROW_VALUES = 1 << 21, 1 << 19
+SEGMENTS = 16
+# Share of the segments that a level knows component by component.
+LEVELS = (0, 3 / 4, 7 / 8)
+# Queries compared with a block at a time.
 TILE = 128
 
 
@@ -38,40 +42,56 @@ def scaled(vector: Column, scale: int = 64) -> Column:
     return F.when(usable, whole)
 
 
-def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
-    """Per segment the mean and the deviation, each times the root of the
+def segment_statistics(vectors: np.ndarray) -> np.ndarray:
+    """Mean and deviation of each segment in turn, times the root of the
     segment's length, so that products of rows bound inner products."""
-    parts = np.array_split(vectors, min(segments, vectors.shape[1]), axis=1)
-    columns = [f(p, axis=1) * math.sqrt(p.shape[1]) for f in (np.mean, np.std) for p in parts]
-    return np.stack(columns, axis=1)
+    parts = np.array_split(vectors, min(SEGMENTS, vectors.shape[1]), axis=1)
+    return np.stack([f(p, axis=1) * math.sqrt(p.shape[1]) for p in parts for f in (np.mean, np.std)], axis=1)
+
+
+def survivors(queries: np.ndarray, rows: np.ndarray, query_statistics: np.ndarray, row_statistics: np.ndarray,
+              own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, row, score) of every pair that no level's bound rules out of the
+    query's ``k`` best; ``own`` marks pairs that do not count."""
+    segments, width = query_statistics.shape[1] // 2, queries.shape[1]
+    ends = np.cumsum([0] + [len(p) for p in np.array_split(np.arange(width), segments)])
+    alive, least = np.arange(len(rows)), np.full(len(queries), -np.inf)
+    known, done = np.zeros((len(queries), len(rows))), 0
+    for share in LEVELS:
+        fine = int(segments * share)
+        known += queries[:, done:ends[fine]] @ rows[alive, done:ends[fine]].T
+        done = ends[fine]
+        bound = known + query_statistics[:, 2 * fine:] @ row_statistics[alive, 2 * fine:].T
+        if len(alive) > k + 1:
+            # The most promising rows, scored in full, give a score to beat.
+            seeds = alive[np.argpartition(bound, -k - 1, axis=1)[:, -k - 1:]]
+            scores = np.einsum("qd,qsd->qs", queries, rows[seeds])
+            scores[np.take_along_axis(own, seeds, axis=1)] = -np.inf
+            least = np.maximum(least, np.sort(scores, axis=1)[:, -k])
+        # Bounds are rounded; whole-number scores differ by at least one.
+        open_pairs = (bound >= least[:, None] - 0.5) & ~own[:, alive]
+        kept = open_pairs.any(axis=0)
+        alive, known, open_pairs = alive[kept], known[:, kept], open_pairs[:, kept]
+    which, where = np.nonzero(open_pairs)
+    rest = np.einsum("pd,pd->p", queries[which, done:], rows[alive[where], done:])
+    return which, alive[where], known[which, where] + rest
 
 
 def best_in_block(queries: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, row_ids: np.ndarray,
                   k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(query ids, row ids, scores): for each query its k best rows here and
     any that tie with the last of them; a query is no candidate of its own."""
-    levels = [(segment_statistics(queries, n), segment_statistics(rows, n)) for n in SEGMENTS]
+    of_queries, of_rows = segment_statistics(queries), segment_statistics(rows)
     for at in range(0, len(queries), TILE):
         tile = slice(at, at + TILE)
-        own = query_ids[tile, None] == row_ids
-        bound = levels[0][0][tile] @ levels[0][1].T
-        least = np.full(len(own), -np.inf)
-        if len(rows) > k + 1:
-            seeds = np.argpartition(bound, -k - 1, axis=1)[:, -k - 1:]
-            scores = np.einsum("qd,qsd->qs", queries[tile], rows[seeds])
-            scores[np.take_along_axis(own, seeds, axis=1)] = -np.inf
-            least = np.sort(scores, axis=1)[:, -k]
-        # Bounds are rounded; whole-number scores differ by at least one.
-        alive = np.nonzero((bound >= least[:, None] - 0.5).any(axis=0))[0]
-        for of_queries, of_rows in levels[1:]:
-            bound = of_queries[tile] @ of_rows[alive].T
-            alive = alive[(bound >= least[:, None] - 0.5).any(axis=0)]
-        scores = queries[tile] @ rows[alive].T
-        scores[own[:, alive]] = -np.inf
-        if len(alive) > k:
-            least = np.partition(scores, -k, axis=1)[:, -k]
-        which, where = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-        yield query_ids[tile][which], row_ids[alive[where]], scores[which, where]
+        which, where, scores = survivors(queries[tile], rows, of_queries[tile], of_rows,
+                                         query_ids[tile, None] == row_ids, k)
+        order = np.lexsort((-scores, which))
+        which, where, scores = which[order], where[order], scores[order]
+        first = np.searchsorted(which, which)
+        last = np.minimum(first + k, np.searchsorted(which, which, "right")) - 1
+        best = scores >= scores[last]
+        yield query_ids[tile][which[best]], row_ids[where[best]], scores[best]
 
 
 def top_products(queries: DataFrame, rows: DataFrame, k: int = 20, id_column: str = "vec_id",
@@ -91,8 +111,12 @@ def top_products(queries: DataFrame, rows: DataFrame, k: int = 20, id_column: st
             "id is not null and size(v) > 0")
 
     queries, rows = prepared(queries), prepared(rows)
-    query_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
-    row_blocks = max(1, math.ceil(rows.count() / ROW_BLOCK))
+
+    def blocks_of(df: DataFrame, values: int) -> int:
+        count, longest = df.agg(F.count("*"), F.max(F.size("v"))).first()
+        return max(1, math.ceil(count * (longest or 0) / values))
+
+    query_blocks, row_blocks = blocks_of(queries, QUERY_VALUES), blocks_of(rows, ROW_VALUES)
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
