@@ -77,10 +77,10 @@ def with_shards(documents: DataFrame, id_column: str = "doc_id", text_column: st
     shard exceeds the limit, except one whose documents are a single one or
     repeats equal in id and text, which no hash can part."""
     spark = documents.sparkSession
-    path = new_run_dir(spark, "shard-sizes")
+    sizes = new_run_dir(spark, "shard-sizes")
     documents.select(document_hash(F.col(id_column), F.col(text_column)).alias("hash"),
-                     F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("bytes")).write.parquet(path)
-    directory = build_directory(spark.read.parquet(path), byte_limit)
+                     F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("bytes")).write.parquet(sizes)
+    directory = build_directory(spark.read.parquet(sizes), byte_limit)
     path = new_run_dir(spark, "shard-directory")
     directory.write.parquet(path)
     directory = spark.read.parquet(path)
@@ -90,12 +90,20 @@ def with_shards(documents: DataFrame, id_column: str = "doc_id", text_column: st
     name = F.when(F.col("depth") == 0, "").otherwise(bits).alias("name")
     directory = directory.select(F.col("depth").alias(depth), F.col("prefix").alias(prefix),
                                  F.struct(name, "shard_bytes", "shard_documents").alias(into))
-    if directory.count() <= SENT_SHARDS:
+    sent = directory.count() <= SENT_SHARDS
+    if sent:
         directory = F.broadcast(directory)
-    rows = documents.withColumn(value, document_hash(F.col(id_column), F.col(text_column)))
     places = F.array(*[F.struct(F.lit(d).alias(depth), leading_bits(F.col(value), d).alias(prefix)) for d in depths])
-    return rows.select(*documents.columns, F.inline(places)).join(directory, [depth, prefix]).select(
-        *documents.columns, into)
+
+    def placed(hashed: DataFrame) -> DataFrame:
+        return hashed.select("*", F.inline(places)).join(directory, [depth, prefix])
+
+    rows = documents.withColumn(value, document_hash(F.col(id_column), F.col(text_column)))
+    if sent:
+        return placed(rows).select(*documents.columns, into)
+    # Hashes alone are looked up at every depth, so each text moves only once.
+    hashes = spark.read.parquet(sizes).select(F.col("hash").alias(value)).distinct()
+    return rows.join(placed(hashes), value).select(*documents.columns, into)
 
 
 def write_shards(documents: DataFrame, path: str, **options) -> None:
