@@ -101,14 +101,14 @@ def upload_volume_daily(uploads: DataFrame, raw: DataFrame) -> DataFrame:
 def reupload_differences(raw: DataFrame) -> DataFrame:
     """Compare each re-uploaded workbook with its original row by row.
 
-    Only files of a re-upload pair are read further (a semi-join with the
-    small set of original names).  Both sides then meet in one aggregate
-    keyed by (original file, row number): no join of reading rows.
+    Only files of a re-upload pair are shuffled (a semi-join with the small set
+    of original names comes first).  Both sides then meet in one aggregate keyed
+    by (original file, row number): no join of reading rows.  Retried copies of
+    a row are equal and meet there too, where they count once.
     """
     cells = ["fecha", *MEASURE_CELLS]
-    rows = raw.dropDuplicates(["source_file", "row_no"]).withColumn("original", original_file("source_file"))
-    pairs = rows.filter(is_reupload("source_file")).select(F.col("original").alias("_orig")).distinct()
-    rows = rows.join(pairs, rows["original"] == pairs["_orig"], "left_semi")
+    names = raw.filter(is_reupload("source_file")).select(original_file("source_file").alias("original")).distinct()
+    rows = raw.withColumn("original", original_file("source_file")).join(F.broadcast(names), "original", "left_semi")
     content = F.struct(*cells)
     per_row = rows.groupBy("original", "row_no").agg(
         F.max(F.when(is_reupload("source_file"), F.col("source_file"))).alias("reupload_file"),

@@ -1,5 +1,6 @@
 """Physical plans: what the optimizer must and must not produce."""
 
+from agroweather.operators import uploads
 from agroweather.plans import report
 from agroweather.sources import landed
 
@@ -29,6 +30,17 @@ def test_reupload_filter_is_pushed_to_the_scan(spark, sf001):
     assert "source_file" in scan and "PushedFilters" in scan
 
 
+def test_only_reuploaded_workbooks_are_shuffled(spark, sf001):
+    # As for tables whose estimated size is over the limit for sending.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(uploads.reupload_differences(landed.readings_raw(spark, sf001)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftSemi" in plan
+    assert "Exchange hashpartitioning(source_file" not in plan
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     from agroweather.plans import analysis
 
