@@ -30,6 +30,12 @@ def test_reupload_filter_is_pushed_to_the_scan(spark, sf001):
     assert "source_file" in scan and "PushedFilters" in scan
 
 
+def test_copies_are_looked_for_after_the_shuffle(spark, sf001):
+    lines = _plan(report.readings(spark, sf001)).splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert not [line for line in lines[shuffle:] if "Aggregate" in line or "Sort" in line]
+
+
 def test_only_reuploaded_workbooks_are_shuffled(spark, sf001):
     # As for tables whose estimated size is over the limit for sending.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
