@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from agroweather.functions.cleaning import clean_numeric, parse_reading_time
+from agroweather.operators.readings import clean_readings
+from rows import landed_rows
 
 NBSP = " "
 
@@ -76,3 +78,13 @@ def test_trim_removes_only_unicode_white_space(spark):
     df = spark.createDataFrame([(f"{edges}4,5{edges}",), ("\u200b4,5",)], "cell string")
     out = [r.v for r in df.select(clean_numeric("cell", "°C").alias("v")).collect()]
     assert out == [4.5, None]
+
+
+def test_readings_with_any_white_space_around_their_cells(spark):
+    # Cells made up for the test.
+    rows = [(f"{e}2022-07-18 12:0{i}:00 {e}", f" {e}12,5{e} °C", f"{e} 80{e}%{e}", None, f"-{e}-", "9 w/m²", f"1{e}2 km/h")
+            for i, e in enumerate(["", " ", "\t", NBSP, " ", "　"])]
+    found = clean_readings(landed_rows(spark, rows)).orderBy("ts").collect()
+    assert [r.ts.minute for r in found] == list(range(6))
+    assert {(r.temp_c, r.humidity_pct, r.rain_accum_mm, r.rain_mm, r.solar_wm2) for r in found} == {(12.5, 80.0, None, None, 9.0)}
+    assert [r.wind_kmh for r in found] == [12.0] + [None] * 5
