@@ -17,6 +17,7 @@ from agroweather.functions.cleaning import (decimal_value, finite, number_text,
                                             time_value, unicode_trim, unitless)
 from agroweather.operators.readings import MEASURE_RULES, MEASURES, is_reupload
 from agroweather.operators.rolling import by
+from agroweather.session import shuffle_partitions
 
 # Physical range of each cleaned measure, bounds included.
 MEASURE_RANGES = (
@@ -63,7 +64,8 @@ def bad_cells(raw: DataFrame) -> DataFrame:
     NULL: the time text (reason 'time') or a measure (reason 'number').
 
     Cells are trimmed in a projection of their own, so each is trimmed once,
-    and only the bad ones are shuffled to remove retried copies."""
+    and only the bad ones are shuffled.  They are placed before retried copies
+    are removed, so no task holds all bad cells of a file split."""
     cells = ["fecha", *(column for column, _ in QUARANTINE_RULES)]
     keys = ["source_file", "row_no", "station_id"]
     trimmed = raw.filter(~is_reupload("source_file")).select(
@@ -74,7 +76,8 @@ def bad_cells(raw: DataFrame) -> DataFrame:
                        (time_value("_fecha") if c == "fecha" else finite(decimal_value(f"_{c}"))).isNull().alias("bad"))
               for c in cells]
     found = trimmed.select(*keys, F.inline(F.array(*judged)))
-    return found.filter("bad AND raw_text IS NOT NULL").drop("bad").distinct()
+    bad = found.filter("bad AND raw_text IS NOT NULL").drop("bad")
+    return bad.repartition(shuffle_partitions(raw.sparkSession), "row_no", "source_file").distinct()
 
 
 def _hour_bucket(ts: str = "ts"):

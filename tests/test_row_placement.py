@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from agroweather.operators.quality import bad_cells
 from agroweather.operators.readings import BLOCK_ROWS, without_copies
+from rows import landed_rows
 
 
 def test_no_task_sorts_all_rows_and_neighbours_stay_together(spark):
@@ -13,3 +15,11 @@ def test_no_task_sorts_all_rows_and_neighbours_stay_together(spark):
     blocks = kept.groupBy(F.floor(F.col("row_no") / BLOCK_ROWS)).agg(F.count_distinct("task").alias("tasks"))
     assert blocks.filter("tasks > 1").isEmpty()
     kept.unpersist()
+
+
+def test_bad_cells_are_shared_out(spark):
+    # Unreadable temperatures, made up for the test.
+    raw = landed_rows(spark, [("2024-01-01 00:00:00", f"bad {i}", "50", "0", "0", "0", "1") for i in range(200)])
+    found = bad_cells(raw.unionAll(raw)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 200
+    assert len(found) > 1
