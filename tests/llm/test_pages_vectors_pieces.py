@@ -5,11 +5,13 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from agroweather.llm import pieces, segment_search
+from agroweather.llm.columns import small_parts
 from agroweather.llm.page_text import main_text, main_text_column
 
 PAGE = """<html><head><title>No</title><script>var a = "</p>";</script></head><body><header>Site <b>name</b></header>
@@ -117,6 +119,13 @@ def test_pieces_do_not_depend_on_what_is_remembered(monkeypatch):
         assert model.encode(text).tolist() == model.model.encode(text)
 
 
+def test_large_batches_are_taken_in_small_parts():
+    texts = ["a", None, "é" * 600_000, "b" * 600_000, ""] + ["c"] * 1200
+    parts = list(small_parts([pa.array(texts), pa.array([], pa.string()), pa.array(["d"])]))
+    assert [t for part in parts for t in part] == [*texts, "d"]
+    assert [len(part) for part in parts] == [4, 500, 500, 201, 1]
+
+
 def test_pieces_match_the_public_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
