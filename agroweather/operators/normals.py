@@ -16,7 +16,7 @@ import agroweather
 from agroweather.functions.calendar import day_of, wall_seconds
 from agroweather.operators.field import RAIN_RANGE_MM, TEMPERATURE_RANGE_C, within
 from agroweather.operators.rolling import by
-from agroweather.session import ship_package
+from agroweather.session import ship_package, shuffle_partitions
 
 # Size of the quantile sketches: rank errors stay near 0.3%.
 SKETCH = 1000
@@ -119,6 +119,7 @@ def yearly_rain_maxima(readings: DataFrame, hours=(1, 6, 24), least_days: int =
     month, later = (F.date_trunc("month", t) for t in (F.col("ts"), F.col("ts") + F.make_dt_interval(hours=F.lit(max(hours)))))
     times = times.select("station_id", "ts", "mm", month.alias("own"), F.explode(F.array_distinct(
         F.array(month, later))).alias("month")).withColumn("second", wall_seconds("ts"))
+    times = times.repartition(shuffle_partitions(readings.sparkSession), "station_id", "month")
     in_order = by(["station_id", "month"], "second")
     sums = times.select("station_id", F.year("ts").alias("year"), (F.col("own") == F.col("month")).alias("counts"), *[
         F.sum("mm").over(in_order.rangeBetween(1 - h * 3600, 0)).alias(str(h)) for h in hours])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from agroweather.operators.normals import yearly_rain_maxima
 from agroweather.operators.quality import bad_cells
 from agroweather.operators.readings import BLOCK_ROWS, without_copies
 from rows import landed_rows
@@ -23,3 +24,8 @@ def test_bad_cells_are_shared_out(spark):
     found = bad_cells(raw.unionAll(raw)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in found) == 200
     assert len(found) > 1
+
+
+def test_rain_sums_keep_the_partitions_of_the_session(spark):
+    readings = spark.createDataFrame([], "station_id long, ts timestamp_ntz, rain_mm double")
+    assert "REPARTITION_BY_NUM" in yearly_rain_maxima(readings)._jdf.queryExecution().executedPlan().toString()
